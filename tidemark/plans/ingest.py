@@ -11,6 +11,7 @@ from tidemark.operators import ingest, stars
 from tidemark.operators.merge import union_batches as _union
 from tidemark.plans.common import lake, landing, star_table
 from tidemark.schemas import LAKE
+from tidemark.plans.parallel import spread
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
 from tidemark.sources.lake import read_lake, write_lake, write_partitions
@@ -18,6 +19,7 @@ from tidemark.sources.stars import (
     StarTable,
     StarTableError,
     load_staging,
+    read_hourly_counts,
     write_hourly_counts,
 )
 
@@ -33,13 +35,14 @@ def ingest_lines(lines: DataFrame, lake_path: str, rejected_path: str) -> DataFr
     checkpointed to the shared checkpoint folder and published under
     ``rejected_path`` by archive hour. Second pass: the lines of the other
     files are parsed in full and written to their archive-hour partitions,
-    replacing those hours. Neither pass caches the lines. Returns the bad files.
+    replacing those hours. Returns the bad files.
     """
     checkpoint_root(lines.sparkSession)
-    rejected = ingest.bad_files(ingest.parse_lines(lines, ingest.VALIDITY_ONLY)).checkpoint()
-    write_partitions(rejected, rejected_path, ["archive_hour"])
-    good = ingest.good_file_events(ingest.parse_lines(lines), rejected)
-    write_lake(ingest.lake_rows(good), lake_path)
+    with spread(lines) as wide:
+        rejected = ingest.bad_files(ingest.parse_lines(wide, ingest.VALIDITY_ONLY)).checkpoint()
+        write_partitions(rejected, rejected_path, ["archive_hour"])
+        good = ingest.good_file_events(ingest.parse_lines(wide), rejected)
+        write_lake(ingest.lake_rows(good), lake_path)
     return rejected
 
 
@@ -68,32 +71,39 @@ def run_hourly_star_ingest(
     """One hourly run: ingest hour ``hour``, count its stars per repo name,
     publish the counts, stage them and upsert them into the star table.
 
-    The run fails before writing anything when a non-blank line of the hour's
-    file is not one JSON object, or a star has a null repo name. Counts replace
-    earlier values; running the same hour twice gives the same table. The lake
-    partition is written only when the file is good by the lake's rules.
-    ``current`` is the star table before the run (default: the store's).
+    The hour's file is the landed file named ``YYYY-MM-DD-H.json.gz`` (the
+    equality is pushed into the scan). One aggregate over the parsed hour
+    decides the run: it fails before writing anything when a non-blank line is
+    not one JSON object, or a star has a null repo name. The lake partition is
+    written only when the file is also good by the lake's time rules. Counts
+    replace earlier values, so running the same hour twice gives the same
+    table. ``current`` is the star table before the run (default: the store's).
     """
     h = as_instant(hour)
-    spark = lines.sparkSession
-    hour_lines = lines.where(archive_hour_of_file("file_name") == F.lit(h))
-    parsed = ingest.parse_lines(hour_lines)
-    if not parsed.where(F.col("reason") == F.lit(ingest.MALFORMED_JSON)).isEmpty():
-        raise BadArchiveError(f"archive hour {h:%Y-%m-%d-%H} has a line that is not one JSON object")
-    counts = (
-        stars.stars(parsed.where(~F.col("blank")), "event.type")
-        .groupBy(F.col("event.repo.name").alias("name"))
-        .agg(F.count(F.lit(1)).alias("watch_count"))
-        .withColumn("archive_hour", F.lit(h))
-    )
-    if not counts.where(F.col("name").isNull()).isEmpty():
-        raise StarTableError(f"archive hour {h:%Y-%m-%d-%H} has a star with a null repo name")
-
-    rejected = ingest.bad_files(parsed)
-    if rejected.isEmpty():
-        write_lake(ingest.lake_rows(parsed.where(~F.col("blank"))), lake_path)
-    write_hourly_counts(counts, counts_path)
-    staged = load_staging(counts, staging_path)
+    file_name = f"{h:%Y-%m-%d}-{h.hour}.json.gz"
+    with spread(lines.where(F.col("file_name") == F.lit(file_name))) as hour_lines:
+        parsed = ingest.parse_lines(hour_lines).where(~F.col("blank"))
+        star = F.col("event.type") == F.lit(stars.STAR_TYPE)
+        verdict = parsed.agg(
+            F.count_if(F.col("reason") == F.lit(ingest.MALFORMED_JSON)).alias("malformed"),
+            F.count_if(F.col("reason").isNotNull()).alias("bad"),
+            F.count_if(star & F.col("event.repo.name").isNull()).alias("null_names"),
+        ).first()
+        if verdict["malformed"]:
+            raise BadArchiveError(f"archive file {file_name} has a line that is not one JSON object")
+        if verdict["null_names"]:
+            raise StarTableError(f"archive file {file_name} has a star with a null repo name")
+        if not verdict["bad"]:
+            write_lake(ingest.lake_rows(parsed), lake_path)
+        counts = (
+            parsed.where(star)
+            .groupBy(F.col("event.repo.name").alias("name"))
+            .agg(F.count(F.lit(1)).alias("watch_count"))
+            .withColumn("archive_hour", F.lit(h))
+        )
+        write_hourly_counts(counts, counts_path)
+    published = read_hourly_counts(lines.sparkSession, counts_path)
+    staged = load_staging(published.where(F.col("archive_hour") == F.lit(h)), staging_path)
     before = current if current is not None else store.read()
     return store.commit(stars.upsert_star_counts(before, staged))
 

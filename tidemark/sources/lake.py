@@ -18,11 +18,14 @@ def write_partitions(
     partitions present in ``df`` (dynamic partition overwrite).
 
     A rebalance on the partition columns clusters rows so each task writes few
-    files per partition, while adaptive execution splits a hot partition into
-    several tasks and coalesces small ones.
+    files per partition, while adaptive execution splits a hot partition (a
+    third of all rows in one hour, say) into several tasks. The partition count
+    is the session's shuffle parallelism, so small writes are not coalesced
+    into one or two tasks that would write every partition file in series.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", *partition_cols)
+        df.hint("rebalance", n, *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
