@@ -162,8 +162,13 @@ def watch_leaderboard(
 
 
 def with_links(df: DataFrame, base: str = DEFAULT_SITE_ROOT, label: str = DEFAULT_LINK_LABEL) -> DataFrame:
-    """Add ``url`` and ``link`` columns for ``repo_name``."""
-    return df.withColumn("url", repo_url("repo_name", base)).withColumn("link", repo_link("url", label))
+    """Add ``url`` and ``link`` columns for ``repo_name``.
+
+    Both are built from ``repo_name`` in one projection, so a projection over a
+    sorted limit still plans as a single top-k (``TakeOrderedAndProject``).
+    """
+    url = repo_url("repo_name", base)
+    return df.select("*", url.alias("url"), repo_link(url, label).alias("link"))
 
 
 def top_watch_share(star: DataFrame, k: int = 10) -> DataFrame:

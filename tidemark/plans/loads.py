@@ -31,6 +31,16 @@ def activity_load(spark: SparkSession, folder: str, out: str | None = None) -> D
     return read_activity(spark, out)
 
 
+ACTIVITY_LOAD_SQL = """
+SELECT CASE WHEN regexp_full_match(id, '[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS event_id,
+       type AS event_type, actor.id AS actor_id, actor.login AS actor_login,
+       repo.id AS repo_id, repo.name AS repo_name,
+       timezone('UTC', date_trunc('second', timezone('UTC', created_at))) AS created_at,
+       CAST(timezone('UTC', created_at) AS DATE) AS event_date, archive_hour
+FROM event_lake
+"""
+
+
 def activity_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the flattened lake into the activity table by event id and write
     the merged table to a new location; returns it read back."""
