@@ -1,4 +1,4 @@
-"""Compare a DataFrame with DuckDB running reference SQL over the same tables."""
+"""Compare a DataFrame with DuckDB running expected-result SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows (and order,
+"""Every job with expected-result SQL returns exactly the SQL's rows (and order,
 where the report is sorted) on the small scale and on the odd tables."""
 
 import os
@@ -39,7 +39,7 @@ def test_every_sql_has_a_job():
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder_name, module, name, tmp_path):
+def test_job_matches_expected_sql(spark, data_root, folder_name, module, name, tmp_path):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")

@@ -1,4 +1,4 @@
-"""Star-table contract, upsert branches and load-order semantics."""
+"""Star-table constraints, upsert branches and load-order semantics."""
 
 import datetime as dt
 
@@ -38,7 +38,7 @@ def test_upsert_rejects_null_and_conflicting_names(spark, scratch):
     assert store.version() is None
 
 
-def test_star_table_contract(spark, scratch):
+def test_star_table_constraints(spark, scratch):
     store = StarTable(spark, scratch)
     assert store.read().count() == 0  # created empty when absent
     # Parquet columns read back as nullable, so "required" is enforced on write.

@@ -42,10 +42,11 @@ def heavy_hitter_repos(activity: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     """Repository names holding at least ``share`` of all rows, with counts.
 
     The per-name counts are partial-aggregated before the shuffle; the total is
-    a scalar subquery, not a join.
+    their sum as a scalar subquery (not a join), which reuses the same
+    aggregate instead of scanning the table again.
     """
     counts = activity.groupBy("repo_name").agg(F.count(F.lit(1)).alias("n"))
-    total = activity.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(share)).select(
         "repo_name", F.col("n").cast("double").alias("approx_count")
     )

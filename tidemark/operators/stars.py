@@ -132,7 +132,7 @@ def staging_key_problems(batches: DataFrame) -> DataFrame:
 
 
 def star_table_problems(star: DataFrame) -> DataFrame:
-    """Rows breaking the star table's contract: a null name or count, or a
+    """Rows breaking the star table's constraints: a null name or count, or a
     repeated name. Empty when the table is valid."""
     per_name = star.groupBy("name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("watch_count").isNull()).alias("null_counts")

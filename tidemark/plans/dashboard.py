@@ -1,8 +1,8 @@
 """Activity dashboard jobs over the activity table of a table folder.
 
-Each job reads ``dev_activity`` and returns a lazy report. Reference SQL
-(DuckDB dialect, tables as views under their names) states the same result
-for the default parameters and is used by the tests.
+Each job reads ``dev_activity`` and returns a lazy report. Beside each job,
+SQL in the DuckDB dialect (tables as views under their names) states the
+job's expected result at its default parameters; the tests compare the two.
 """
 
 from __future__ import annotations

@@ -105,7 +105,7 @@ def run_hourly_star_ingest(
     published = read_hourly_counts(lines.sparkSession, counts_path)
     staged = load_staging(published.where(F.col("archive_hour") == F.lit(h)), staging_path)
     before = current if current is not None else store.read()
-    return store.commit(stars.upsert_star_counts(before, staged))
+    return store.commit(stars.upsert_star_counts(before, staged), source=staged)
 
 
 def hourly_star_ingest(spark: SparkSession, folder: str, hour=None, out: str | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def backfill(current: DataFrame, staged: DataFrame, store: StarTable, report_pat
     Staged rows with a null name are written to ``report_path``."""
     staged.where(F.col("name").isNull()).write.mode("overwrite").parquet(report_path)
     latest = stars.latest_watch_counts(staged).select("name", "watch_count")
-    return store.commit(stars.upsert_star_counts(current, latest))
+    return store.commit(stars.upsert_star_counts(current, latest), source=latest)
 
 
 def star_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def upsert_load(current: DataFrame, load: DataFrame, store: StarTable) -> DataFr
     source = load.select("name", "watch_count").distinct()
     if not stars.star_table_problems(source).isEmpty():
         raise StarTableError("staged load has a null name or a name with two counts")
-    return store.commit(stars.upsert_star_counts(current, source))
+    return store.commit(stars.upsert_star_counts(current, source), source=source)
 
 
 def upsert_watch_counts(spark: SparkSession, folder: str, loaded_at=None, out: str | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ UNION ALL SELECT name, watch_count FROM s
 
 
 def ensure_required(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the folder's star table against the star-table contract (both
+    """Check the folder's star table against the star-table constraints (both
     columns required, one row per name) and return it unchanged; raises
     ``StarTableError`` otherwise."""
     star = star_table(spark, folder).select("name", "watch_count")

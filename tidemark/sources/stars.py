@@ -14,7 +14,7 @@ from tidemark.sources.lake import path_exists, write_partitions
 
 
 class StarTableError(ValueError):
-    """A star table or upsert source breaks the table's contract."""
+    """A star table or upsert source breaks the table's constraints."""
 
 
 def write_hourly_counts(counts: DataFrame, path: str) -> None:
@@ -110,9 +110,16 @@ class StarTable(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, STAR_TABLE)
 
-    def commit(self, star: DataFrame) -> DataFrame:
+    def commit(self, star: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Validate and store ``star`` as the next snapshot.
+
+        With ``source`` -- the rows an upsert merged into a valid table -- only
+        the source is checked: a valid table upserted with a valid source is
+        valid by construction, so the check shuffles the batch, not the table.
+        Null names or counts still fail the write itself.
+        """
         star = star.select("name", "watch_count")
-        require_valid(star)
+        require_valid(source.select("name", "watch_count") if source is not None else star)
         return super().commit(_required(star))
 
 

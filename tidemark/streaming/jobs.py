@@ -135,26 +135,32 @@ def watch_counts_stream(
         )
         merged = _newer_hour_wins(current, latest)
         new_state = state.commit(merged)
-        star.commit(new_state.select("name", "watch_count"))
+        star.commit(new_state.select("name", "watch_count"), source=latest)
 
     return _start(_landing_stream(spark, landing_path, max_files_per_trigger), batch, checkpoint)
 
 
 def _newer_hour_wins(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Per name, the incoming row when its hour is at least the stored one
-    (a stored null hour is older than any), else the stored row."""
-    c = current.alias("c")
+    (a stored null hour is older than any), else the stored row.
+
+    Only the batch's names drive the joins: untouched rows pass through an anti
+    join and touched ones meet the batch in a small outer join, so adaptive
+    execution can broadcast the batch instead of shuffling the whole state.
+    """
+    names = latest.select("name")
+    kept = current.join(names, "name", "left_anti")
+    touched = current.join(names, "name", "left_semi").alias("c")
     n = latest.alias("n")
-    take_new = F.col("n.name").isNotNull() & (
-        F.col("c.name").isNull()
-        | F.col("c.archive_hour").isNull()
-        | (F.col("n.archive_hour") >= F.col("c.archive_hour"))
+    take_new = F.col("c.name").isNull() | F.col("c.archive_hour").isNull() | (
+        F.col("n.archive_hour") >= F.col("c.archive_hour")
     )
-    return c.join(n, F.col("c.name") == F.col("n.name"), "full_outer").select(
-        F.when(take_new, F.col("n.name")).otherwise(F.col("c.name")).alias("name"),
+    merged = touched.join(n, F.col("c.name") == F.col("n.name"), "right_outer").select(
+        F.col("n.name").alias("name"),
         F.when(take_new, F.col("n.watch_count")).otherwise(F.col("c.watch_count")).alias("watch_count"),
         F.when(take_new, F.col("n.archive_hour")).otherwise(F.col("c.archive_hour")).alias("archive_hour"),
     )
+    return kept.unionByName(merged)
 
 
 def activity_stream(
