@@ -11,7 +11,7 @@ from tidemark.operators import ingest, stars
 from tidemark.operators.merge import union_batches as _union
 from tidemark.plans.common import lake, landing, star_table
 from tidemark.schemas import LAKE
-from tidemark.plans.parallel import spread
+from tidemark.plans.parallel import spread, widen
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
 from tidemark.sources.lake import read_lake, write_lake, write_partitions
@@ -130,11 +130,12 @@ def quarantine_lines(lines: DataFrame, lake_path: str, quarantine_path: str) ->
     reason) to the quarantine table, so one bad line no longer blocks its hour.
     Returns the quarantine table read back."""
     spark = lines.sparkSession
-    parsed = ingest.parse_lines(lines)
-    write_lake(ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull())), lake_path)
-    parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+    with spread(lines) as wide:
+        parsed = ingest.parse_lines(wide)
+        write_lake(ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull())), lake_path)
+        parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason").write.mode(
+            "overwrite"
+        ).parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 
@@ -147,7 +148,7 @@ def ingest_quarantine(spark: SparkSession, folder: str, out: str | None = None)
 def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed JSON object's creation time as text and as a UTC instant
     (millisecond precision); lines that are not one JSON object are skipped."""
-    parsed = ingest.parse_lines(landing(spark, folder), ingest.ID_AND_TIME)
+    parsed = ingest.parse_lines(widen(landing(spark, folder)), ingest.ID_AND_TIME)
     return parsed.where(F.col("event").isNotNull()).select(
         "file_name",
         F.col("event.id").alias("id"),
@@ -189,6 +190,6 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The good landed lines (with every field they carry) and the lake's rows
     as one nested table: fields are matched by name, duplicates kept, and a
     field one side lacks is null."""
-    parsed = ingest.parse_lines(landing(spark, folder))
+    parsed = ingest.parse_lines(widen(landing(spark, folder)))
     landed_rows = ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull()))
     return _union(lake(spark, folder).select(*LAKE.fieldNames()), landed_rows)

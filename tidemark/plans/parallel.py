@@ -9,6 +9,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin over the cluster's parallelism when it
+    has fewer input partitions than that; otherwise ``df`` itself, so a
+    well-partitioned input is never shuffled."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
 @contextmanager
 def spread(df: DataFrame) -> Iterator[DataFrame]:
     """Yield ``df`` spread over the cluster's parallelism when it has fewer
@@ -20,11 +28,11 @@ def spread(df: DataFrame) -> Iterator[DataFrame]:
     lost, and released on exit. Inputs that are already well partitioned pass
     through untouched, with no shuffle and no cache.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    wide = widen(df)
+    if wide is df:
         yield df
         return
-    wide = df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield wide
     finally:
