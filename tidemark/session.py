@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,18 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
-    for key, value in REQUIRED_CONF.items():
+    """Apply the settings the jobs depend on to an existing session.
+
+    Also sizes the distributed listing of partition folders to the cluster's
+    cores: by default Spark lists more than 32 folders with one task per
+    folder (up to 10,000), so every read of an hour-partitioned table, and
+    every trigger of a stream over one, pays for thousands of tiny tasks.
+    """
+    conf = dict(REQUIRED_CONF)
+    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(
+        spark.sparkContext.defaultParallelism
+    )
+    for key, value in conf.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
@@ -54,3 +66,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block (an eager write, say),
+    then restore the previous values."""
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tidemark.functions import as_instant
 from tidemark.schemas import LAKE
+from tidemark.session import session_conf
 
 
 def write_partitions(
@@ -19,19 +20,21 @@ def write_partitions(
 
     A rebalance on the partition columns clusters rows so each task writes few
     files per partition, while adaptive execution splits a hot partition (a
-    third of all rows in one hour, say) into several tasks. The partition count
-    is the session's shuffle parallelism, so small writes are not coalesced
-    into one or two tasks that would write every partition file in series.
+    third of all rows in one hour, say) into several tasks. Coalescing of small
+    shuffle partitions is off for the write: merged partitions would leave one
+    task writing every partition's file in series.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.hint("rebalance", n, *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (
+            df.hint("rebalance", n, *partition_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", compression)
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
 
 
 def write_lake(events: DataFrame, path: str) -> None:
