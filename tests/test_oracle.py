@@ -30,6 +30,7 @@ SORTED = {
     "watch_leaderboard",
     "leaderboard_head",
     "top_watch_share",
+    "bot_activity_share",
 }
 
 

@@ -100,3 +100,45 @@ def repo_activity(activity: DataFrame, as_of: dt.datetime | str, days: int = 30)
     rows = filter_trailing_days(activity, as_of, days)
     counts = rows.groupBy("repo_id", "repo_name").agg(F.count("event_id").alias("event_count"))
     return sorted_counts(counts, "event_count", "repo_id", "repo_name")
+
+
+# Automation accounts carry this suffix in their login.
+BOT_LOGIN_SUFFIX = "[bot]"
+
+
+def daily_repo_stars(lake: DataFrame, start=None, end=None) -> DataFrame:
+    """Stars per UTC day of event time and repository name: the popularity
+    trend. A late event counts on the day it happened; a null time never
+    counts. Without a range, every day."""
+    stars_only = lake.where((F.col("type") == F.lit("WatchEvent")) & F.col("created_at").isNotNull())
+    if start is not None and end is not None:
+        stars_only = filter_date_range(stars_only, start, end)
+    return stars_only.groupBy(
+        event_date("created_at").alias("event_date"), F.col("repo.name").alias("repo_name")
+    ).agg(F.count(F.lit(1)).alias("stars"))
+
+
+def actor_engagement(activity: DataFrame, start, end) -> DataFrame:
+    """Per actor id in the range: events, distinct active days, distinct
+    repositories and the first and last event time.
+
+    Both distinct counts are exact; Spark expands rows per distinct column and
+    shuffles on (actor, value) first, which also spreads a very active bot.
+    """
+    rows = filter_date_range(activity, start, end)
+    return rows.groupBy("actor_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(event_date("created_at")).alias("active_days"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"),
+    )
+
+
+def bot_activity_share(activity: DataFrame, start, end) -> DataFrame:
+    """Per UTC day in the range: events, events by bot logins and their share."""
+    is_bot = F.col("actor_login").endswith(F.lit(BOT_LOGIN_SUFFIX))
+    per_day = filter_date_range(activity, start, end).groupBy(event_date("created_at").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_bot).alias("bot_events")
+    )
+    return per_day.withColumn("bot_share", F.col("bot_events") / F.col("events")).orderBy("event_date")

@@ -198,3 +198,28 @@ def approx_actor_event_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_distinct_actors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct actors per UTC day."""
     return sketches.daily_distinct_actors(activity(spark, folder))
+
+
+def actor_engagement(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per actor: events, active days, repositories and first and last event."""
+    return reports.actor_engagement(activity(spark, folder), start, end)
+
+
+ACTOR_ENGAGEMENT_SQL = f"""
+SELECT actor_id, count(*) AS events, count(DISTINCT {_DAY}) AS active_days, count(DISTINCT repo_id) AS repos,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM dev_activity WHERE {_IN_RANGE} GROUP BY actor_id
+"""
+
+
+def bot_activity_share(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per UTC day: events, events by bot logins, and the bots' share."""
+    return reports.bot_activity_share(activity(spark, folder), start, end)
+
+
+BOT_ACTIVITY_SHARE_SQL = f"""
+SELECT {_DAY} AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE suffix(actor_login, '[bot]')) AS bot_events,
+       count(*) FILTER (WHERE suffix(actor_login, '[bot]')) / count(*) AS bot_share
+FROM dev_activity WHERE {_IN_RANGE} GROUP BY 1 ORDER BY 1
+"""

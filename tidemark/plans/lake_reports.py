@@ -13,7 +13,7 @@ from tidemark.functions import (
     as_instant,
     truncate_to_second as _truncate,
 )
-from tidemark.operators import quality, sketches, stars
+from tidemark.operators import quality, reports, sketches, stars
 from tidemark.operators.flatten import flatten_events as _flatten
 from tidemark.operators.ranking import top_k
 from tidemark.plans.common import DEFAULT_SPAN, lake, landing
@@ -197,3 +197,14 @@ FROM event_lake WHERE type = 'WatchEvent' GROUP BY ALL
 def approx_distinct_stargazers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct actors who starred each repository name."""
     return sketches.distinct_stargazers(lake(spark, folder))
+
+
+def daily_repo_stars(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Stars per UTC day and repository name over the lake (default: every day)."""
+    return reports.daily_repo_stars(lake(spark, folder), start, end)
+
+
+DAILY_REPO_STARS_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS event_date, repo.name AS repo_name, count(*) AS stars
+FROM event_lake WHERE type = 'WatchEvent' AND created_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -41,9 +41,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local master with no setting, a fresh temporary folder is created and
-    registered as the checkpoint directory, so tests and single-machine runs
-    work; on a cluster the setting is required.
+    It is also registered as the context's checkpoint directory, so
+    ``DataFrame.checkpoint()`` writes there. On a local master with no setting,
+    a fresh temporary folder is used, so tests and single-machine runs work; on
+    a cluster the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -51,16 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if not root:
         root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
