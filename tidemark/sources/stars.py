@@ -46,22 +46,25 @@ class VersionedTable:
 
     Each commit writes a new snapshot folder and then points ``_current`` at
     it, so a job never overwrites the snapshot it is reading, and readers never
-    see a half-written one. An absent table reads as empty.
+    see a half-written one. An absent table reads as empty. One writer owns a
+    table; it remembers the version it last read or wrote, so a commit does
+    not re-read the pointer.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: int | None = None
 
     @property
     def _pointer(self) -> str:
         return f"{self.root}/_current"
 
     def version(self) -> int | None:
-        if not path_exists(self.spark, self._pointer):
-            return None
-        return int(self.spark.read.text(self._pointer).first()["value"])
+        if self._known is None and path_exists(self.spark, self._pointer):
+            self._known = int(self.spark.read.text(self._pointer).first()["value"])
+        return self._known
 
     def _snapshot(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -89,6 +92,7 @@ class VersionedTable:
         self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(self._pointer)
+        self._known = version
 
 
 def _required(df: DataFrame) -> DataFrame:
