@@ -92,3 +92,14 @@ def test_leaderboard_small_n_and_zero_share(spark):
     ]
     zeros = stars.top_watch_share(table(spark, [("a", 0), ("b", 0)]))
     assert [r["share"] for r in zeros.collect()] == [None, None]
+
+
+def test_ensure_star_table_creates_absent_and_rejects_bad(spark, scratch):
+    from tidemark.sources import ensure_star_table
+
+    assert ensure_star_table(spark, f"{scratch}/absent").count() == 0
+    table(spark, [("a", 1), ("a", 1)]).write.parquet(f"{scratch}/dup")
+    with pytest.raises(StarTableError):
+        ensure_star_table(spark, f"{scratch}/dup")
+    table(spark, [("a", 1), ("b", 2)]).write.parquet(f"{scratch}/ok")
+    assert ensure_star_table(spark, f"{scratch}/ok").count() == 2

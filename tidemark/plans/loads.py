@@ -15,7 +15,9 @@ from tidemark.operators.quality import activity_dedup as _distinct_rows
 from tidemark.plans.common import activity, batches, lake, star_table
 from tidemark.session import scratch_path
 from tidemark.sources.activity import read_activity, read_flat_activity, write_activity_hours, write_table
-from tidemark.sources.stars import StarTable, StarTableError, require_valid
+from tidemark import tables
+from tidemark.session import configure
+from tidemark.sources.stars import StarTable, StarTableError, ensure_star_table
 
 
 def load_activity(lake_rows: DataFrame, path: str) -> None:
@@ -120,11 +122,10 @@ UNION ALL SELECT name, watch_count FROM s
 
 def ensure_required(spark: SparkSession, folder: str) -> DataFrame:
     """Check the folder's star table against the star-table constraints (both
-    columns required, one row per name) and return it unchanged; raises
-    ``StarTableError`` otherwise."""
-    star = star_table(spark, folder).select("name", "watch_count")
-    require_valid(star)
-    return star
+    columns required, one row per name) and return it unchanged; an absent
+    table is created empty; raises ``StarTableError`` otherwise."""
+    configure(spark)
+    return ensure_star_table(spark, f"{folder.rstrip('/')}/{tables.REPO_STARS}.parquet")
 
 
 ENSURE_REQUIRED_SQL = "SELECT name, watch_count FROM repo_stars"

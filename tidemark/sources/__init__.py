@@ -19,8 +19,9 @@ from tidemark.sources.landing import archive_hour_scan, landed_files, read_landi
 from tidemark.sources.stars import (
     STAR_STATE,
     StarTable,
-    VersionedTable,
     StarTableError,
+    VersionedTable,
+    ensure_star_table,
     load_staging,
     read_hourly_counts,
     require_valid,
@@ -33,6 +34,7 @@ __all__ = [
     "StarTable",
     "StarTableError",
     "append_activity",
+    "ensure_star_table",
     "archive_hour_scan",
     "landed_files",
     "load_staging",

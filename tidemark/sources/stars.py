@@ -41,6 +41,17 @@ def require_valid(star: DataFrame, what: str = "star table") -> None:
         raise StarTableError(f"{what} has null names or counts, or repeated names")
 
 
+def ensure_star_table(spark: SparkSession, path: str) -> DataFrame:
+    """The star table stored at ``path``, checked: created empty (both columns
+    required) when absent; raises ``StarTableError`` on a null name or count or
+    a repeated name; otherwise returned unchanged."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], STAR_TABLE).write.parquet(path)
+    star = spark.read.schema(STAR_TABLE).parquet(path)
+    require_valid(star)
+    return star
+
+
 class VersionedTable:
     """A table kept as immutable Parquet snapshots under one root folder.
 
