@@ -58,3 +58,19 @@ def test_top_k_reports_do_not_sort_everything(spark, sf001):
 def test_no_python_in_the_plan(spark, sf001, job):
     p = plan(job(spark, sf001))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_date_range_prunes_stored_activity_partitions(spark, sf001, tmp_path):
+    from tidemark.operators import reports
+    from tidemark.operators.flatten import flatten_events
+    from tidemark.plans.loads import activity_load
+
+    stored = activity_load(spark, sf001, str(tmp_path / "activity"))
+    p = plan(reports.daily_activity(stored, "2025-03-05", "2025-03-06"))
+    assert "PartitionFilters: [isnotnull(event_date" in p
+    assert "event_date#" in p and "2025-03-05" in p
+    # Pruning changes nothing in the result.
+    flat = flatten_events(spark.read.parquet(f"{sf001}/event_lake.parquet"))
+    expected = reports.daily_activity(flat, "2025-03-05", "2025-03-06").collect()
+    assert reports.daily_activity(stored, "2025-03-05", "2025-03-06").collect() == expected
+    assert len(expected) == 2
