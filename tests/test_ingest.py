@@ -146,3 +146,9 @@ def test_landing_ingest_matches_python_parser(spark, sf001, scratch):
     expected = python_ingest(f"{sf001}/landing_lines.parquet")
     got = sorted((tuple(r) for r in landing_ingest(spark, sf001, scratch).collect()), key=repr)
     assert got == expected
+
+
+def test_all_bad_input_gives_an_empty_lake(spark, scratch):
+    lines = spark.createDataFrame([("2025-03-24-9.json.gz", "{")], "file_name string, line string")  # made-up broken line
+    ingest_lines(lines, f"{scratch}/lake", f"{scratch}/rejected")
+    assert read_lake(spark, f"{scratch}/lake").count() == 0

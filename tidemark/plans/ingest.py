@@ -10,8 +10,8 @@ from tidemark.functions import archive_hour_of_file, as_instant
 from tidemark.operators import ingest, stars
 from tidemark.operators.merge import union_batches as _union
 from tidemark.plans.common import lake, landing, star_table
-from tidemark.schemas import LAKE
 from tidemark.plans.parallel import spread, widen
+from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
 from tidemark.sources.lake import read_lake, write_lake, write_partitions
@@ -54,9 +54,12 @@ def landing_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
     return ingest.flat_landed(read_lake(spark, f"{out}/lake"))
 
 
-def latest_landed_hour(lines: DataFrame):
-    """The latest hour any landed file names (one scalar, for a default run)."""
-    return lines.agg(F.max(archive_hour_of_file("file_name"))).first()[0]
+def latest_landed_hour(lines: DataFrame) -> str | None:
+    """The latest hour any landed file names, as UTC ISO text (one scalar, for
+    a default run). Formatted by Spark, so the Python process's time zone
+    plays no part."""
+    latest = F.max(archive_hour_of_file("file_name"))
+    return lines.agg(F.date_format(latest, "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
 
 
 def run_hourly_star_ingest(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import ACTIVITY, ACTIVITY_COLUMNS, ACTIVITY_STORED
-from tidemark.sources.lake import write_partitions
+from tidemark.sources.lake import read_parquet, write_partitions
 
 PARTITIONS = ["event_date", "archive_hour"]
 
@@ -18,8 +18,8 @@ def write_activity_hours(flat: DataFrame, path: str) -> None:
 
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored, partitioned activity table."""
-    return spark.read.schema(ACTIVITY_STORED).parquet(path)
+    """Read the stored, partitioned activity table (empty if never written)."""
+    return read_parquet(spark, path, ACTIVITY_STORED)
 
 
 def append_activity(rows: DataFrame, path: str) -> None:

@@ -47,7 +47,16 @@ def write_lake(events: DataFrame, path: str) -> None:
 
 
 def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> DataFrame:
-    """Read the whole lake in one scan with a fixed schema (no per-file inference)."""
+    """Read the whole lake in one scan with a fixed schema (no per-file
+    inference); a lake that was never written reads as empty."""
+    return read_parquet(spark, path, schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet at ``path`` with a fixed schema, or an empty table when nothing
+    has been written there yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
