@@ -22,6 +22,14 @@ BAD_CREATED_AT = "bad_created_at"
 # checks the whole line, but no other field is materialized.
 VALIDITY_ONLY = StructType([StructField("created_at", StringType())])
 ID_AND_TIME = StructType([StructField("id", StringType()), StructField("created_at", StringType())])
+# What star counting reads: the type and the repository name.
+STAR_FIELDS = StructType(
+    [
+        StructField("type", StringType()),
+        StructField("repo", StructType([StructField("name", StringType())])),
+        StructField("created_at", StringType()),
+    ]
+)
 
 
 def parse_lines(lines: DataFrame, schema: StructType = RAW_EVENT) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators import ingest, stars
 from tidemark.operators.flatten import flatten_events
 from tidemark.operators.quality import hourly_event_counts
+from tidemark.plans.ingest import ingest_lines
 from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, configure
 from tidemark.sources.activity import write_activity_hours
 from tidemark.sources.landing import archive_file_name
 from tidemark.sources.lake import write_partitions
 from tidemark.sources.stars import STAR_STATE, StarTable, VersionedTable, write_hourly_counts
-from tidemark.plans.ingest import ingest_lines
 
 
 def _landing_stream(spark: SparkSession, landing_path: str, max_files: int | None) -> DataFrame:
@@ -116,7 +116,7 @@ def watch_counts_stream(
     star = StarTable(spark, star_root)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        parsed = ingest.parse_lines(df, ingest.RAW_EVENT)
+        parsed = ingest.parse_lines(df, ingest.STAR_FIELDS)
         broken = ingest.bad_files(parsed, (ingest.MALFORMED_JSON,))
         good = ingest.good_file_events(parsed, broken)
         counts = (
