@@ -24,7 +24,7 @@ def test_watch_counts_stream_keeps_latest_hour_when_files_arrive_out_of_order(sp
     def run():
         streaming.run(
             streaming.watch_counts_stream(
-                spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null", f"{scratch}/state",
+                spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null",
                 f"{scratch}/stars", f"{scratch}/ckpt", initial=initial, max_files_per_trigger=1,
             )
         )

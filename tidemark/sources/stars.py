@@ -108,22 +108,26 @@ class VersionedTable:
 
 def _required(df: DataFrame) -> DataFrame:
     """Fail the writing job on a null name or count, whatever wrote them."""
-    return df.select(
-        F.when(F.col("name").isNull(), F.raise_error(F.lit("null name in star table")))
-        .otherwise(F.col("name"))
-        .alias("name"),
-        F.when(F.col("watch_count").isNull(), F.raise_error(F.lit("null watch_count in star table")))
-        .otherwise(F.col("watch_count"))
-        .alias("watch_count"),
+    return df.withColumns(
+        {
+            "name": F.when(F.col("name").isNull(), F.raise_error(F.lit("null name in star table"))).otherwise(
+                F.col("name")
+            ),
+            "watch_count": F.when(
+                F.col("watch_count").isNull(), F.raise_error(F.lit("null watch_count in star table"))
+            ).otherwise(F.col("watch_count")),
+        }
     )
 
 
 class StarTable(VersionedTable):
     """The star table ``(name, watch_count)``: both columns required, one row
-    per name. A commit is validated before anything is written."""
+    per name. A commit is validated before anything is written. ``schema`` may
+    add columns (the incremental job keeps each count's archive hour);
+    readers that want the plain table select ``name`` and ``watch_count``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, STAR_TABLE)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = STAR_TABLE):
+        super().__init__(spark, root, schema)
 
     def commit(self, star: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Validate and store ``star`` as the next snapshot.
@@ -133,13 +137,13 @@ class StarTable(VersionedTable):
         valid by construction, so the check shuffles the batch, not the table.
         Null names or counts still fail the write itself.
         """
-        star = star.select("name", "watch_count")
+        star = star.select(*self.schema.fieldNames())
         require_valid(source.select("name", "watch_count") if source is not None else star)
         return super().commit(_required(star))
 
 
-# Star state kept by the incremental star job: each name's count and the
-# archive hour it came from (null for counts inherited from the old table).
+# The star table as the incremental star job keeps it: each name's count and
+# the archive hour it came from (null for counts inherited from the old table).
 STAR_STATE = StructType(
     [
         StructField("name", StringType(), nullable=False),

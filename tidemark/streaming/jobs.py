@@ -15,7 +15,7 @@ from tidemark.session import checkpoint_root, configure
 from tidemark.sources.activity import write_activity_hours
 from tidemark.sources.landing import archive_file_name
 from tidemark.sources.lake import write_partitions
-from tidemark.sources.stars import STAR_STATE, StarTable, VersionedTable, write_hourly_counts
+from tidemark.sources.stars import STAR_STATE, StarTable, write_hourly_counts
 
 
 def _landing_stream(spark: SparkSession, landing_path: str, max_files: int | None) -> DataFrame:
@@ -94,7 +94,6 @@ def watch_counts_stream(
     landing_path: str,
     counts_path: str,
     null_names_path: str,
-    state_root: str,
     star_root: str,
     checkpoint: str,
     initial: DataFrame | None = None,
@@ -105,15 +104,15 @@ def watch_counts_stream(
 
     Per micro-batch: files with a line that is not one JSON object contribute
     nothing; the hour's counts replace its published partition; stars with a
-    null repo name are reported; the star state (name, count, hour) takes a
-    batch count when its hour is at least the stored one, so a late file never
-    rolls a count back and a replay changes nothing. ``initial`` seeds the state
-    with the existing star table on the first batch.
+    null repo name are reported; the star table, which keeps each count's
+    archive hour beside it, takes a batch count when its hour is at least the
+    stored one, so a late file never rolls a count back and a replay changes
+    nothing. ``initial`` seeds the table with an existing star table on the
+    first batch.
     """
     configure(spark)
     checkpoint_root(spark)
-    state = VersionedTable(spark, state_root, STAR_STATE)
-    star = StarTable(spark, star_root)
+    star = StarTable(spark, star_root, STAR_STATE)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         parsed = ingest.parse_lines(df, ingest.STAR_FIELDS)
@@ -127,15 +126,13 @@ def watch_counts_stream(
         write_partitions(counts.where(F.col("name").isNull()), null_names_path, ["archive_hour"])
         named = counts.where(F.col("name").isNotNull())
         write_hourly_counts(named, counts_path)
-        current = state.read()
-        if state.version() == 0 and initial is not None:
+        current = star.read()
+        if star.version() == 0 and initial is not None:
             current = initial.select("name", "watch_count", F.lit(None).cast("timestamp").alias("archive_hour"))
         latest = named.groupBy("name").agg(F.max(F.struct("archive_hour", "watch_count")).alias("b")).select(
             "name", F.col("b.watch_count").alias("watch_count"), F.col("b.archive_hour").alias("archive_hour")
         )
-        merged = _newer_hour_wins(current, latest)
-        new_state = state.commit(merged)
-        star.commit(new_state.select("name", "watch_count"), source=latest)
+        star.commit(_newer_hour_wins(current, latest), source=latest)
 
     return _start(_landing_stream(spark, landing_path, max_files_per_trigger), batch, checkpoint)
 
