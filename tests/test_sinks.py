@@ -69,3 +69,26 @@ def test_tolerant_scan_reports_only_unreadable_files(spark, sf001, scratch):
     assert [r["file_name"] for r in skipped.collect()] == ["junk.parquet"]
     assert rows.count() == lake.count()
     assert rows.where(F.col("archive_hour") == dt.datetime(2025, 3, 1)).count() > 0
+
+
+def test_hot_hour_is_split_across_tasks(spark, scratch):
+    import glob
+
+    from tidemark.session import session_conf
+
+    # A third of the rows fall in one hour (made-up rows).
+    hot = dt.datetime(2025, 3, 2, 5)
+    rows = spark.range(30_000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(hot))
+        .otherwise(F.lit(dt.datetime(2025, 3, 1)) + F.make_dt_interval(F.lit(0), (F.col("id") % 48).cast("int")))
+        .alias("archive_hour"),
+        F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(str(i))), 256) for i in range(4)]).alias("payload"),
+    )
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        write_lake(rows, scratch)
+    hot_files = glob.glob(f"{scratch}/archive_hour=2025-03-02 05%3A00%3A00/*.parquet")
+    assert len(hot_files) > 1
+    back = spark.read.parquet(scratch)
+    assert back.count() == 30_000
+    assert back.where(F.col("archive_hour") == hot).count() == rows.where(F.col("archive_hour") == hot).count()
