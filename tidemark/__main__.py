@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tidemark.zip -m tidemark JOB FOLDER [--out PATH] [--show N]
+    spark-submit --py-files tidemark.zip tidemark/__main__.py JOB FOLDER [--out PATH] [--show N]
     python -m tidemark top_actors /data/tables --show 10
 
 ``JOB`` is a job of ``tidemark.plans`` (for example ``most_starred_repos``,
