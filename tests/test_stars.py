@@ -103,3 +103,14 @@ def test_ensure_star_table_creates_absent_and_rejects_bad(spark, scratch):
         ensure_star_table(spark, f"{scratch}/dup")
     table(spark, [("a", 1), ("b", 2)]).write.parquet(f"{scratch}/ok")
     assert ensure_star_table(spark, f"{scratch}/ok").count() == 2
+
+
+def test_backfill_accumulate_mode(spark, scratch):
+    staged = spark.createDataFrame(
+        [(h(1, 9), "a/x", 3, h(1, 10)), (h(1, 9), "a/x", 3, h(1, 11)), (h(1, 10), "a/x", 1, h(1, 12))], SCHEMA
+    )
+    current = table(spark, [("old", 2)])
+    got = backfill(current, staged, StarTable(spark, f"{scratch}/t"), f"{scratch}/n", mode="accumulate")
+    assert dict(got.collect()) == {"a/x": 4, "old": 2}
+    with pytest.raises(ValueError):
+        backfill(current, staged, StarTable(spark, f"{scratch}/u"), f"{scratch}/m", mode="add")

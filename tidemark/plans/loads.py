@@ -63,20 +63,31 @@ def activity_dedup(spark: SparkSession, folder: str, out: str | None = None) ->
 ACTIVITY_DEDUP_SQL = "SELECT DISTINCT * FROM dev_activity"
 
 
-def backfill(current: DataFrame, staged: DataFrame, store: StarTable, report_path: str) -> DataFrame:
-    """Rebuild the star table from all staged hourly counts in one pass: each
-    name takes its latest-hour count; names never staged keep their value.
-    Staged rows with a null name are written to ``report_path``."""
+def backfill(
+    current: DataFrame, staged: DataFrame, store: StarTable, report_path: str, mode: str = "replace"
+) -> DataFrame:
+    """Rebuild the star table from all staged hourly counts in one pass.
+
+    ``mode="replace"`` (the default): each name takes its latest-hour count.
+    ``mode="accumulate"``: each name takes its total over all staged hours,
+    each hour counted once however often it was loaded. Names never staged keep
+    their value. Staged rows with a null name are written to ``report_path``.
+    """
+    if mode not in ("replace", "accumulate"):
+        raise ValueError(f"unknown mode {mode!r}")
     staged.where(F.col("name").isNull()).write.mode("overwrite").parquet(report_path)
-    latest = stars.latest_watch_counts(staged).select("name", "watch_count")
-    return store.commit(stars.upsert_star_counts(current, latest), source=latest)
+    if mode == "replace":
+        new = stars.latest_watch_counts(staged).select("name", "watch_count")
+    else:
+        new = stars.accumulate_watch_counts(staged)
+    return store.commit(stars.upsert_star_counts(current, new), source=new)
 
 
-def star_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def star_backfill(spark: SparkSession, folder: str, out: str | None = None, mode: str = "replace") -> DataFrame:
     """Backfill the folder's star table from its staged counts into a new store."""
     out = out or scratch_path(spark, "star-backfill")
     store = StarTable(spark, f"{out}/star_table")
-    return backfill(star_table(spark, folder), batches(spark, folder), store, f"{out}/null_names")
+    return backfill(star_table(spark, folder), batches(spark, folder), store, f"{out}/null_names", mode)
 
 
 STAR_BACKFILL_SQL = """
