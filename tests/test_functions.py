@@ -1,3 +1,5 @@
+"""Column expressions, over values made up for the tests."""
+
 import datetime as dt
 
 from tidemark.functions import (

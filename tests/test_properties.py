@@ -1,5 +1,5 @@
 """Properties of the star semantics over random staged loads, and report
-totals that must agree."""
+totals that must agree. The staged loads are generated, made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Star-table constraints, upsert branches and load-order semantics."""
+"""Star-table constraints, upsert branches and load-order semantics.
+
+Repository names, counts and times here are made up for the tests.
+"""
 
 import datetime as dt
 
