@@ -120,3 +120,11 @@ def test_activity_load_after_each_file_stores_each_hour_once(spark, lake, tmp_pa
         # A run after each file loads every hour seen so far again.
         load_activity(lake.where(F.col("archive_hour") <= hour), path)
     assert read_activity(spark, path).count() == 10
+
+
+def test_positions_are_global_across_partitions(spark):
+    from tidemark.operators.ranking import positions
+
+    df = spark.range(0, 1000, 1, 7).select((F.col("id") * 7919 % 1000).alias("v"))
+    got = positions(df.repartition(5), "pos", [F.col("v")]).collect()
+    assert sorted((r["v"], r["pos"]) for r in got) == [(v, v + 1) for v in range(1000)]

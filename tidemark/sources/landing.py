@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import archive_hour_of_file, as_instant
 from tidemark.functions.time import ARCHIVE_FILE_PATTERN
-from tidemark.operators.ranking import rank_of_groups
+from tidemark.operators.ranking import positions
+from tidemark.session import checkpoint_root
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +46,8 @@ def landed_files(lines: DataFrame) -> DataFrame:
     """One row per archive file: its hour, its 1-based position in hour order
     (so hour 10 follows hour 9 although ``-10`` sorts first as text) and its
     line count, blank lines included."""
+    checkpoint_root(lines.sparkSession)
     files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     files = files.withColumn("archive_hour", archive_hour_of_file("file_name"))
-    ranked = rank_of_groups(files, "seq", [F.col("archive_hour").asc_nulls_last(), F.col("file_name")])
+    ranked = positions(files, "seq", [F.col("archive_hour").asc_nulls_last(), F.col("file_name")])
     return ranked.select("file_name", "archive_hour", F.col("seq").cast("int"), "lines")
