@@ -54,10 +54,13 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> Data
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet at ``path`` with a fixed schema, or an empty table when nothing
-    has been written there yet."""
-    if not path_exists(spark, path):
+    has been written there yet. The folder is listed once, by the read itself."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
 
 def read_lake_hour(spark: SparkSession, path: str, hour, schema: StructType = LAKE) -> DataFrame:
