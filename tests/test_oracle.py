@@ -31,6 +31,7 @@ SORTED = {
     "leaderboard_head",
     "top_watch_share",
     "bot_activity_share",
+    "repo_star_velocity",
 }
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import event_date
+from tidemark.functions import as_instant, event_date
 from tidemark.operators.filters import (
     filter_date_range,
     filter_month_to_date,
@@ -142,3 +142,20 @@ def bot_activity_share(activity: DataFrame, start, end) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_if(is_bot).alias("bot_events")
     )
     return per_day.withColumn("bot_share", F.col("bot_events") / F.col("events")).orderBy("event_date")
+
+
+def repo_star_velocity(lake: DataFrame, as_of, hours: int = 24) -> DataFrame:
+    """Stars per repository name in the ``hours`` before ``as_of`` against the
+    ``hours`` before that, with the change, busiest risers first: a trending
+    list. One scan of the two windows and one partial-aggregated count per name.
+    """
+    end = as_instant(as_of)
+    mid = end - dt.timedelta(hours=hours)
+    start = mid - dt.timedelta(hours=hours)
+    t = F.col("created_at")
+    window = lake.where((F.col("type") == F.lit("WatchEvent")) & (t >= F.lit(start)) & (t < F.lit(end)))
+    counts = window.groupBy(F.col("repo.name").alias("repo_name")).agg(
+        F.count_if(t >= F.lit(mid)).alias("recent"), F.count_if(t < F.lit(mid)).alias("previous")
+    )
+    counts = counts.withColumn("change", F.col("recent") - F.col("previous"))
+    return sorted_counts(counts, "change", "repo_name")

@@ -208,3 +208,27 @@ DAILY_REPO_STARS_SQL = """
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS event_date, repo.name AS repo_name, count(*) AS stars
 FROM event_lake WHERE type = 'WatchEvent' AND created_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+DEFAULT_VELOCITY_AS_OF = "2025-03-28T00:00:00Z"
+
+
+def repo_star_velocity(
+    spark: SparkSession, folder: str, as_of=DEFAULT_VELOCITY_AS_OF, hours: int = 24
+) -> DataFrame:
+    """Stars per repository in the last ``hours`` before ``as_of`` against the
+    ``hours`` before that, biggest risers first."""
+    return reports.repo_star_velocity(lake(spark, folder), as_of, hours)
+
+
+REPO_STAR_VELOCITY_SQL = """
+SELECT repo.name AS repo_name,
+       count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-03-27 00:00:00+00') AS recent,
+       count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2025-03-27 00:00:00+00') AS previous,
+       count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-03-27 00:00:00+00')
+         - count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2025-03-27 00:00:00+00') AS change
+FROM event_lake
+WHERE type = 'WatchEvent' AND created_at >= TIMESTAMPTZ '2025-03-26 00:00:00+00'
+  AND created_at < TIMESTAMPTZ '2025-03-28 00:00:00+00'
+GROUP BY repo.name ORDER BY change DESC, repo_name ASC NULLS LAST
+"""
