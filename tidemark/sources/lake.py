@@ -22,7 +22,8 @@ def write_partitions(
     files per partition, while adaptive execution splits a hot partition (a
     third of all rows in one hour, say) into several tasks. Coalescing of small
     shuffle partitions is off for the write: merged partitions would leave one
-    task writing every partition's file in series.
+    task writing every partition's file in series. The switch is session-wide
+    while the write runs, so concurrent jobs on the same session see it too.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
