@@ -92,3 +92,15 @@ def test_hot_hour_is_split_across_tasks(spark, scratch):
     back = spark.read.parquet(scratch)
     assert back.count() == 30_000
     assert back.where(F.col("archive_hour") == hot).count() == rows.where(F.col("archive_hour") == hot).count()
+
+
+def test_lake_files_are_clustered_by_type(spark, sf001, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    write_lake(lake_of(spark, sf001), scratch)
+    for f in glob.glob(f"{scratch}/*/*.parquet")[:20]:
+        types = pq.read_table(f, columns=["type"]).column("type").to_pylist()
+        present = [t for t in types if t is not None]
+        assert present == sorted(present)

@@ -13,8 +13,9 @@ PARTITIONS = ["event_date", "archive_hour"]
 def write_activity_hours(flat: DataFrame, path: str) -> None:
     """Store flattened events (with ``event_date`` and ``archive_hour``),
     replacing only the (date, hour) partitions being loaded, so re-loading an
-    hour never stores it twice."""
-    write_partitions(flat.select(*ACTIVITY_COLUMNS, *PARTITIONS), path, PARTITIONS)
+    hour never stores it twice. Rows are clustered by event type inside each
+    file, so reports filtered to one type skip the other row groups."""
+    write_partitions(flat.select(*ACTIVITY_COLUMNS, *PARTITIONS), path, PARTITIONS, cluster_by=["event_type"])
 
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,11 @@ from tidemark.session import session_conf
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols: list[str], compression: str = "snappy"
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    compression: str = "snappy",
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
@@ -24,13 +28,21 @@ def write_partitions(
     shuffle partitions is off for the write: merged partitions would leave one
     task writing every partition's file in series. The switch is session-wide
     while the write runs, so concurrent jobs on the same session see it too.
+
+    ``cluster_by`` sorts rows within each file after the partition columns (the
+    writer sorts by those anyway), so Parquet row groups cover narrow ranges of
+    those columns and filters on them skip whole row groups; columns the rows
+    lack are ignored.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = df.hint("rebalance", n, *partition_cols)
+        cluster = [c for c in cluster_by or [] if c in df.columns]
+        if cluster:
+            rows = rows.sortWithinPartitions(*partition_cols, *cluster)
         (
-            df.hint("rebalance", n, *partition_cols)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", compression)
             .partitionBy(*partition_cols)
@@ -43,8 +55,10 @@ def write_lake(events: DataFrame, path: str) -> None:
 
     Re-writing an hour replaces that hour's partition and leaves the others.
     Timestamps are stored as UTC microsecond instants (``configure`` sets it).
+    Rows are clustered by event type inside each file, so star counts, which
+    read only ``WatchEvent`` rows, skip the other types' row groups.
     """
-    write_partitions(events, path, ["archive_hour"], compression="gzip")
+    write_partitions(events, path, ["archive_hour"], compression="gzip", cluster_by=["type"])
 
 
 def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> DataFrame:
