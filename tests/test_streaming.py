@@ -78,3 +78,18 @@ def test_lake_streams_rewrite_whole_hours(spark, scratch):
     assert activity.drop("event_date").exceptAll(flatten_events(lake, keep_partitions=True).drop("event_date")).count() == 0
     counts = spark.read.parquet(f"{scratch}/htc").select("archive_hour", "type", "events")
     assert sorted(counts.collect()) == sorted(hourly_event_counts(lake).collect())
+
+
+def test_watch_counts_stream_reports_stars_without_a_name(spark, scratch):
+    nameless = list(EVENTS[0])
+    nameless[6] = None  # a made-up star whose repository has no name
+    lines = landing_lines(spark, EVENTS[:4] + [tuple(nameless)])
+    land(lines, f"{scratch}/landing")
+    streaming.run(
+        streaming.watch_counts_stream(
+            spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null", f"{scratch}/stars", f"{scratch}/ckpt"
+        )
+    )
+    report = spark.read.parquet(f"{scratch}/null").collect()
+    assert [(r["name"], r["watch_count"]) for r in report] == [(None, 1)]
+    assert dict(StarTable(spark, f"{scratch}/stars").read().collect()) == {"a/x": 3, "b/y": 1}
