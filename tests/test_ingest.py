@@ -152,3 +152,16 @@ def test_all_bad_input_gives_an_empty_lake(spark, scratch):
     lines = spark.createDataFrame([("2025-03-24-9.json.gz", "{")], "file_name string, line string")  # made-up broken line
     ingest_lines(lines, f"{scratch}/lake", f"{scratch}/rejected")
     assert read_lake(spark, f"{scratch}/lake").count() == 0
+
+
+def test_empty_file_leaves_an_empty_partition(spark, scratch):
+    ingest_lines(landing_lines(spark), f"{scratch}/lake", f"{scratch}/r1")
+    # The hour-10 file lands again holding only blank lines (made up for the test).
+    blank = spark.createDataFrame([("2025-03-24-10.json.gz", ""), ("2025-03-24-10.json.gz", "  ")], "file_name string, line string")
+    ingest_lines(blank, f"{scratch}/lake", f"{scratch}/r2")
+    lake = read_lake(spark, f"{scratch}/lake")
+    by_hour = {r["archive_hour"]: r["count"] for r in lake.groupBy("archive_hour").count().collect()}
+    assert by_hour == {dt.datetime(2025, 3, 24, 9): 5, dt.datetime(2025, 3, 25, 0): 2}
+    import os
+
+    assert os.path.isdir(f"{scratch}/lake/archive_hour=2025-03-24 10%3A00%3A00")

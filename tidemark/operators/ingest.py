@@ -81,20 +81,24 @@ def lake_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bad_files(parsed: DataFrame, reasons: tuple[str, ...] = (MALFORMED_JSON, BAD_CREATED_AT)) -> DataFrame:
-    """Files holding at least one bad line, with the count of bad lines.
+def file_stats(parsed: DataFrame, reasons: tuple[str, ...] = (MALFORMED_JSON, BAD_CREATED_AT)) -> DataFrame:
+    """Per archive file: its hour, non-blank lines and bad lines.
 
     One row per file after a partial aggregate, so the result is as small as
     the number of archive files.
     """
     bad = F.col("reason").isin(*reasons)
-    return (
-        parsed.groupBy("file_name", "archive_hour")
-        .agg(F.count_if(bad).alias("bad_lines"))
-        .where(F.col("bad_lines") > 0)
+    return parsed.groupBy("file_name", "archive_hour").agg(
+        F.count_if(~F.col("blank")).alias("lines"), F.count_if(bad).alias("bad_lines")
     )
 
 
+def bad_files(parsed: DataFrame, reasons: tuple[str, ...] = (MALFORMED_JSON, BAD_CREATED_AT)) -> DataFrame:
+    """Files holding at least one bad line, with the count of bad lines."""
+    stats = file_stats(parsed, reasons)
+    return stats.where(F.col("bad_lines") > 0).select("file_name", "archive_hour", "bad_lines")
+
+
 def good_file_events(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Non-blank lines of files not in ``rejected``. ``rejected`` has one row
     per archive file, small by construction, so it is broadcast."""

@@ -14,7 +14,7 @@ from tidemark.plans.parallel import spread, widen
 from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
-from tidemark.sources.lake import read_lake, write_lake, write_partitions
+from tidemark.sources.lake import read_lake, write_empty_hours, write_lake, write_partitions
 from tidemark.sources.stars import (
     StarTable,
     StarTableError,
@@ -31,18 +31,25 @@ class BadArchiveError(ValueError):
 def ingest_lines(lines: DataFrame, lake_path: str, rejected_path: str) -> DataFrame:
     """Parse landed lines into the lake; a file with a bad line is rejected whole.
 
-    First pass: a validity-only parse finds the bad files (one row per file),
-    checkpointed to the shared checkpoint folder and published under
-    ``rejected_path`` by archive hour. Second pass: the lines of the other
-    files are parsed in full and written to their archive-hour partitions,
-    replacing those hours. Returns the bad files.
+    First pass: a validity-only parse gives one row per file (its lines and bad
+    lines), checkpointed to the shared checkpoint folder; bad files are
+    published under ``rejected_path`` by archive hour. Second pass: the lines
+    of the other files are parsed in full and written to their archive-hour
+    partitions, replacing those hours. A good file with no events leaves its
+    hour as an empty partition. Returns the bad files.
     """
-    checkpoint_root(lines.sparkSession)
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     with spread(lines) as wide:
-        rejected = ingest.bad_files(ingest.parse_lines(wide, ingest.VALIDITY_ONLY)).checkpoint()
+        stats = ingest.file_stats(ingest.parse_lines(wide, ingest.VALIDITY_ONLY)).checkpoint()
+        rejected = stats.where(F.col("bad_lines") > 0).select("file_name", "archive_hour", "bad_lines")
         write_partitions(rejected, rejected_path, ["archive_hour"])
-        good = ingest.good_file_events(ingest.parse_lines(wide), rejected)
-        write_lake(ingest.lake_rows(good), lake_path)
+        rows = ingest.lake_rows(ingest.good_file_events(ingest.parse_lines(wide), rejected))
+        write_lake(rows, lake_path)
+    empty = stats.groupBy("archive_hour").agg(F.sum("lines").alias("lines"), F.sum("bad_lines").alias("bad"))
+    empty_hours = empty.where((F.col("lines") == 0) & (F.col("bad") == 0) & F.col("archive_hour").isNotNull())
+    hours = [r.h for r in empty_hours.select(F.date_format("archive_hour", "yyyy-MM-dd HH").alias("h")).collect()]
+    write_empty_hours(spark, lake_path, hours, rows.drop("archive_hour").schema)
     return rejected
 
 

@@ -61,6 +61,22 @@ def write_lake(events: DataFrame, path: str) -> None:
     write_partitions(events, path, ["archive_hour"], compression="gzip", cluster_by=["type"])
 
 
+def hour_partition_path(lake_path: str, hour_text: str) -> str:
+    """The partition folder of one archive hour, as Spark names it; ``hour_text``
+    is the hour formatted ``yyyy-MM-dd HH`` in UTC (':' is escaped as %3A)."""
+    return f"{lake_path.rstrip('/')}/archive_hour={hour_text}%3A00%3A00"
+
+
+def write_empty_hours(spark: SparkSession, lake_path: str, hours: list[str], schema: StructType) -> None:
+    """Replace each listed hour's partition with an empty one: a Parquet file
+    holding only the schema, for archive files that held no events."""
+    empty = spark.createDataFrame([], schema)
+    for h in hours:
+        empty.coalesce(1).write.mode("overwrite").option("compression", "gzip").parquet(
+            hour_partition_path(lake_path, h)
+        )
+
+
 def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE) -> DataFrame:
     """Read the whole lake in one scan with a fixed schema (no per-file
     inference); a lake that was never written reads as empty."""

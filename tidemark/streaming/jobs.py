@@ -14,7 +14,7 @@ from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, configure
 from tidemark.sources.activity import write_activity_hours
 from tidemark.sources.landing import archive_file_name
-from tidemark.sources.lake import write_partitions
+from tidemark.sources.lake import hour_partition_path, write_partitions
 from tidemark.sources.stars import STAR_STATE, StarTable, write_hourly_counts
 
 
@@ -63,8 +63,7 @@ def whole_hours(spark: SparkSession, lake_path: str, batch: DataFrame) -> DataFr
     hours = batch.select(F.date_format("archive_hour", "yyyy-MM-dd HH").alias("h")).distinct().collect()
     if not hours:
         return spark.createDataFrame([], LAKE)
-    # Partition folders as Spark names them: ':' is escaped as %3A.
-    paths = [f"{lake_path}/archive_hour={r.h}%3A00%3A00" for r in hours]
+    paths = [hour_partition_path(lake_path, r.h) for r in hours]
     return spark.read.schema(LAKE).option("basePath", lake_path).parquet(*paths)
 
 
