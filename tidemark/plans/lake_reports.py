@@ -178,6 +178,16 @@ def event_type_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.event_type_case_variants(lake(spark, folder))
 
 
+EVENT_TYPE_CASE_VARIANTS_SQL = r"""
+WITH t AS (
+  SELECT type, lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS normalized, count(*) AS rows
+  FROM event_lake WHERE type IS NOT NULL GROUP BY type
+)
+SELECT type, normalized, rows FROM t
+WHERE normalized IN (SELECT normalized FROM t GROUP BY normalized HAVING count(*) >= 2)
+"""
+
+
 def lake_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One lake row per event id, from the file it first arrived in."""
     return quality.lake_event_dedup(lake(spark, folder))
