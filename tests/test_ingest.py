@@ -165,3 +165,12 @@ def test_empty_file_leaves_an_empty_partition(spark, scratch):
     import os
 
     assert os.path.isdir(f"{scratch}/lake/archive_hour=2025-03-24 10%3A00%3A00")
+
+
+def test_hourly_run_finds_its_file_under_a_folder(spark, scratch):
+    store = StarTable(spark, f"{scratch}/stars")
+    lines = landing_lines(spark).withColumn("file_name", F.concat(F.lit("landing/"), "file_name"))
+    got = run_hourly_star_ingest(
+        lines, dt.datetime(2025, 3, 24, 10), f"{scratch}/lake", f"{scratch}/counts", f"{scratch}/staging", store
+    )
+    assert dict(got.collect()) == {"c/z": 2, "a/x": 1}

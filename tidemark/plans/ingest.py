@@ -81,8 +81,8 @@ def run_hourly_star_ingest(
     """One hourly run: ingest hour ``hour``, count its stars per repo name,
     publish the counts, stage them and upsert them into the star table.
 
-    The hour's file is the landed file named ``YYYY-MM-DD-H.json.gz`` (the
-    equality is pushed into the scan). One aggregate over the parsed hour
+    The hour's file is the landed file named ``YYYY-MM-DD-H.json.gz``, bare or
+    at the end of a path (both tests are pushed into the scan). One aggregate over the parsed hour
     decides the run: it fails before writing anything when a non-blank line is
     not one JSON object, or a star has a null repo name. The lake partition is
     written only when the file is also good by the lake's time rules. Counts
@@ -91,7 +91,8 @@ def run_hourly_star_ingest(
     """
     h = as_instant(hour)
     file_name = f"{h:%Y-%m-%d}-{h.hour}.json.gz"
-    with spread(lines.where(F.col("file_name") == F.lit(file_name))) as hour_lines:
+    named = (F.col("file_name") == F.lit(file_name)) | F.col("file_name").endswith(F.lit("/" + file_name))
+    with spread(lines.where(named)) as hour_lines:
         parsed = ingest.parse_lines(hour_lines).where(~F.col("blank"))
         star = F.col("event.type") == F.lit(stars.STAR_TYPE)
         verdict = parsed.agg(
