@@ -47,6 +47,16 @@ KNOWN_WORDS = 1 << 20
 READ_BYTES = 8 << 20
 
 
+def _byte_characters() -> dict[int, str]:
+    """How byte-level vocabularies spell bytes: visible Latin-1 characters as
+    themselves, the others in order as the characters from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
 class Uncuttable(Exception):
     """A text has white space where its words can't be encoded on their own."""
 
@@ -60,7 +70,7 @@ class _KnownWords(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise Uncuttable
-        ids = self[word] = self.encode(" " + word)
+        ids = self[word] = self.encode(word)
         return ids
 
 
@@ -79,11 +89,19 @@ class Encoder:
         self.dtype = np.dtype(f"<u{self.width}")
         kind = type(self.tokenizer.pre_tokenizer).__name__
         self.by_word = kind == "ByteLevel" and self.tokenizer.normalizer is None
-        self.known = _KnownWords(self._whole)
+        self.model = self.tokenizer.model
+        self.known = _KnownWords(self._after_space)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _after_space(self, word: str) -> bytes:
+        """The ids of a space and a word. Words of letters only are one piece, which goes to the model directly."""
+        if not word.isalpha():
+            return self._whole(" " + word)
+        spelled = (" " + word).encode("utf-8", "replace").decode("latin-1").translate(BYTE_CHARACTERS)
+        return np.array([token.id for token in self.model.tokenize(spelled)], self.dtype).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``width`` bytes."""
         if not text:
@@ -100,6 +118,10 @@ class Encoder:
         except Uncuttable:
             return self._whole(text)
 
+    def ids(self, text: str | None) -> list[int]:
+        """The ids of a text as a list."""
+        return np.frombuffer(self.encode(text), self.dtype).tolist()
+
 
 def id_bytes(tokenizer: Tokenizer) -> int:
     """Bytes that hold any id of a tokenizer."""
@@ -194,7 +216,9 @@ def train_dictionary(docs: DataFrame, text_col: str, tokenizer_json: str) -> byt
     chosen = short.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS)
     samples = [encoder(tokenizer_json).encode(r.text) for r in chosen.collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) >= 100 else b""
+        # Segments of 256 bytes that start with 8 common ones; left open, the library tries many such pairs.
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8) if len(samples) >= 100 else None
+        return trained.as_bytes() if trained else b""
     except zstandard.ZstdError:
         return b""
 
