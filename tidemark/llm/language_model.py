@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,11 +172,31 @@ class ClassModel:
     distinct: int
 
 
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """The end token, then at most ``FREQUENT`` words that all occur more often than any other, most frequent first.
+
+    Words are cut off at a level of frequency, so that only those chosen leave the executors.
+    """
+    level = F.floor(8 * F.log2("n"))
+    least = None
+    chosen = 0
+    for found, words in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        chosen += words
+        if chosen > FREQUENT:
+            break
+        least = found
+    wanted = F.col("word") == END
+    top = counts.where(wanted if least is None else wanted | (level >= least)).toPandas()
+    top["word"] = top["word"].map(bytes)
+    top["other"] = top["word"] != END
+    return top.sort_values(["other", "n", "word"], ascending=[True, False, True])
+
+
 def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """Count and cluster the only column of ``texts``; returns the model and the table of all word counts."""
     counts = stored(count_words(texts), "word-counts")
-    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(FREQUENT).toPandas()
-    words = [bytes(w) for w in top["word"]] or [END]
+    top = _most_frequent(counts)
+    words = top["word"].tolist() or [END]
     vocabulary = Vocabulary(words)
     unit = vocabulary.units(words)
     pairs = count_unit_pairs(texts, vocabulary, unit)

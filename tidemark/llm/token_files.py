@@ -43,7 +43,7 @@ DICTIONARY_BYTES = 64 << 10
 TRAINING_DOCS = 2000
 TRAINING_CHARS = 4000
 # Distinct words an encoder remembers before it starts over.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 READ_BYTES = 8 << 20
 
 
@@ -210,11 +210,16 @@ class Shard:
 
 
 def train_dictionary(docs: DataFrame, text_col: str, tokenizer_json: str) -> bytes:
-    """A Zstandard dictionary for id arrays, trained on at most ``TRAINING_DOCS``
-    texts of at most ``TRAINING_CHARS`` characters; empty if there are too few."""
+    """A Zstandard dictionary for id arrays, trained on about ``TRAINING_DOCS``
+    texts of at most ``TRAINING_CHARS`` characters; empty if there are too few.
+
+    The texts are chosen by a hash, so what reaches Spark's driver doesn't grow
+    with the table.
+    """
     short = docs.select(F.col(text_col).alias("text")).where(F.length("text").between(1, TRAINING_CHARS))
-    chosen = short.orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCS)
-    samples = [encoder(tokenizer_json).encode(r.text) for r in chosen.collect()]
+    one_in = max(1, short.count() // TRAINING_DOCS)
+    chosen = short.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+    samples = [encoder(tokenizer_json).encode(text) for text in sorted(r.text for r in chosen.collect())]
     try:
         # Segments of 256 bytes that start with 8 common ones; left open, the library tries many such pairs.
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8) if len(samples) >= 100 else None
