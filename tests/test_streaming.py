@@ -8,6 +8,7 @@ from golden import EVENTS, landing_lines
 from tidemark import streaming
 from tidemark.operators.flatten import flatten_events
 from tidemark.operators.quality import hourly_event_counts
+from tidemark.plans.ingest import ingest_lines
 from tidemark.sources import StarTable, read_activity, read_lake, write_lake
 
 
@@ -25,9 +26,10 @@ def test_watch_counts_stream_keeps_latest_hour_when_files_arrive_out_of_order(sp
         streaming.run(
             streaming.watch_counts_stream(
                 spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null",
-                f"{scratch}/stars", f"{scratch}/ckpt", initial=initial, max_files_per_trigger=1,
+                f"{scratch}/ckpt", max_files_per_trigger=1,
             )
         )
+        streaming.refresh_star_table(spark, f"{scratch}/counts", StarTable(spark, f"{scratch}/stars"), initial)
 
     # Hour 10 lands before hour 9; each run restarts from the checkpoint.
     for name in ["2025-03-24-10.json.gz", "2025-03-24-9.json.gz", "2025-03-25-0.json.gz"]:
@@ -87,9 +89,38 @@ def test_watch_counts_stream_reports_stars_without_a_name(spark, scratch):
     land(lines, f"{scratch}/landing")
     streaming.run(
         streaming.watch_counts_stream(
-            spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null", f"{scratch}/stars", f"{scratch}/ckpt"
+            spark, f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/null", f"{scratch}/ckpt"
         )
     )
     report = spark.read.parquet(f"{scratch}/null").collect()
     assert [(r["name"], r["watch_count"]) for r in report] == [(None, 1)]
-    assert dict(StarTable(spark, f"{scratch}/stars").read().collect()) == {"a/x": 3, "b/y": 1}
+    published = spark.read.parquet(f"{scratch}/counts").groupBy("name").agg(F.max_by("watch_count", "archive_hour"))
+    assert dict(published.collect()) == {"a/x": 3, "b/y": 1}
+
+
+def test_an_hour_emptied_upstream_reaches_the_lake_streams(spark, scratch):
+    from tidemark.operators import ingest
+
+    lake_path, nine = f"{scratch}/lake", F.col("archive_hour") == dt.datetime(2025, 3, 24, 9)
+    lines = landing_lines(spark)
+    write_lake(ingest.lake_rows(ingest.parse_lines(lines)), lake_path)
+
+    def run():
+        streaming.run(streaming.activity_stream(spark, lake_path, f"{scratch}/act", f"{scratch}/c1"))
+        streaming.run(streaming.hourly_type_counts_stream(spark, lake_path, f"{scratch}/htc", f"{scratch}/c2"))
+        return read_activity(spark, f"{scratch}/act").where(nine).count()
+
+    assert run() > 0
+    # The hour's file lands again with nothing in it.
+    blank = spark.createDataFrame([("2025-03-24-9.json.gz", "")], "file_name string, line string")
+    ingest_lines(blank, lake_path, f"{scratch}/rejected")
+    assert read_lake(spark, lake_path).where(nine).count() == 0
+    assert run() == 0
+    assert spark.read.parquet(f"{scratch}/htc").where(nine).count() == 0
+    assert read_activity(spark, f"{scratch}/act").count() == read_lake(spark, lake_path).count() > 0
+
+
+def test_star_table_without_any_landed_hour_is_the_initial_one(spark, scratch):
+    initial = spark.createDataFrame([("a/x", 50)], "name string, watch_count bigint")
+    got = streaming.refresh_star_table(spark, f"{scratch}/counts", StarTable(spark, f"{scratch}/stars"), initial)
+    assert got.collect() == initial.collect()

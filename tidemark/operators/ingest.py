@@ -1,9 +1,10 @@
 """Parsing landed archive lines into typed events.
 
 A landed line is good when it is exactly one JSON object whose ``created_at``
-is ISO-8601 text with a zone. Each line is parsed once: it is wrapped as a
-one-element JSON array, so a truncated line, a bare value or two objects run
-together all fail to give exactly one object.
+is ISO-8601 text with a zone. A line is parsed as the only element of a JSON
+array, so a truncated line, a bare value or two objects run together all fail to
+give exactly one object. Text after the object could close the array early, but
+not also the object that a second, shallow parse wraps the line in.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tidemark.schemas import RAW_EVENT
 
 MALFORMED_JSON = "malformed_json"
 BAD_CREATED_AT = "bad_created_at"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Enough of an event to decide whether its line is good; tokenizing still
 # checks the whole line, but no other field is materialized.
 VALIDITY_ONLY = StructType([StructField("created_at", StringType())])
@@ -42,15 +44,17 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_EVENT) -> DataFrame:
     Pass ``VALIDITY_ONLY`` when only ``reason`` is needed: a line's verdict
     depends only on its top-level shape and ``created_at``, so it is the same.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(schema))
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), ArrayType(schema), STRICT)
+    enclosed = F.from_json(F.concat(F.lit('{"only":'), F.col("line"), F.lit("}")), "only struct<created_at: string>", STRICT)
     parsed = lines.select(
         "file_name",
         "line",
         archive_hour_of_file("file_name").alias("archive_hour"),
         is_blank("line").alias("blank"),
         wrapped.alias("objs"),
+        enclosed["only"].isNotNull().alias("closed"),
     )
-    one_object = F.col("objs").isNotNull() & (F.size("objs") == 1) & F.col("objs")[0].isNotNull()
+    one_object = F.col("closed") & F.col("objs").isNotNull() & (F.size("objs") == 1) & F.col("objs")[0].isNotNull()
     event = F.when(one_object, F.col("objs")[0])
     parsed = parsed.select("file_name", "line", "archive_hour", "blank", event.alias("event"))
     text = F.col("event.created_at")
@@ -64,8 +68,9 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_EVENT) -> DataFrame:
 
 
 def lake_rows(parsed: DataFrame) -> DataFrame:
-    """Lake rows of parsed lines: every field of the event, ``created_at`` as an
-    instant and ``archive_hour``."""
+    """Lake rows of parsed lines: the event's known fields, ``created_at`` as an
+    instant, ``archive_hour``, and the original ``line``, which keeps every other
+    field at any depth."""
     e = "event."
     return parsed.select(
         F.col(e + "id").alias("id"),
@@ -77,6 +82,7 @@ def lake_rows(parsed: DataFrame) -> DataFrame:
         F.col("created_at"),
         F.col(e + "org").alias("org"),
         F.col(e + "meta").alias("meta"),
+        "line",
         F.col("archive_hour"),
     )
 
@@ -100,11 +106,8 @@ def bad_files(parsed: DataFrame, reasons: tuple[str, ...] = (MALFORMED_JSON, BAD
 
 
 def good_file_events(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Non-blank lines of files not in ``rejected``. ``rejected`` has one row
-    per archive file, small by construction, so it is broadcast."""
-    return parsed.where(~F.col("blank")).join(
-        F.broadcast(rejected.select("file_name")), "file_name", "left_anti"
-    )
+    """Non-blank lines of files not in ``rejected``."""
+    return parsed.where(~F.col("blank")).join(rejected.select("file_name"), "file_name", "left_anti")
 
 
 def flat_landed(lake: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import as_instant, event_date
@@ -68,17 +68,16 @@ def daily_activity_by_type(activity: DataFrame, start, end, event_type: str | No
     """Events of one type per UTC day in the range, oldest first.
 
     Without ``event_type`` the most frequent type in the range is used (ties:
-    smallest value). The default is found from the same (day, type) aggregate,
-    so the table is scanned once; the chosen type is a one-row result joined
-    back by broadcast.
+smallest value). The default is found by windows over the same small (day,
+    type) aggregate, so the table is scanned once.
     """
     matrix = daily_type_matrix(activity, start, end)
     if event_type is not None:
         chosen = matrix.where(F.col("event_type") == F.lit(event_type))
     else:
-        totals = matrix.groupBy("event_type").agg(F.sum("count").alias("count"))
-        top = top_k(totals, 1, "count", "event_type").select("event_type")
-        chosen = matrix.join(F.broadcast(top), "event_type", "left_semi")
+        totals = matrix.withColumn("total", F.sum("count").over(Window.partitionBy("event_type")))
+        ranked = totals.withColumn("place", F.rank().over(Window.orderBy(*by_count_then_key("total", "event_type"))))
+        chosen = ranked.where((F.col("place") == 1) & F.col("event_type").isNotNull())
     return chosen.select("event_date", "count").orderBy("event_date")
 
 

@@ -35,6 +35,30 @@ def watch_counts(lake: DataFrame, per_hour: bool = True) -> DataFrame:
     return out.select(*(["archive_hour"] if per_hour else []), "name", "watch_count")
 
 
+def stars_by_repo_id(lake: DataFrame) -> DataFrame:
+    """Stars per repository id with its latest name, most starred first, so that
+    a renamed repository is counted once.
+
+    The latest name is that of the newest event with one (then of the latest
+    archive hour, then the smallest). Stars without a repository id form one
+    row without a name.
+    """
+    newest = F.struct(F.coalesce(F.col("created_at").cast("double"), F.lit(float("-inf"))).alias("at"), "archive_hour")
+    names = (
+        lake.where(F.col("repo.id").isNotNull() & F.col("repo.name").isNotNull())
+        .groupBy(F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("repo_name"))
+        .agg(F.max(newest).alias("newest"))
+    )
+    order = Window.partitionBy("repo_id").orderBy(F.desc("newest"), "repo_name")
+    latest = names.withColumn("place", F.row_number().over(order)).where("place = 1").select("repo_id", "repo_name")
+    counts = stars(lake).groupBy(F.col("repo.id").alias("repo_id")).agg(F.count(F.lit(1)).alias("watch_count"))
+    return (
+        counts.join(latest, "repo_id", "left")
+        .select("repo_id", "repo_name", "watch_count")
+        .orderBy(F.desc("watch_count"), F.asc_nulls_last("repo_id"))
+    )
+
+
 def latest_watch_counts(batches: DataFrame) -> DataFrame:
     """Each name's count from its latest archive hour (then latest load, then
     largest count) over staged hourly counts; null names are ignored.
@@ -92,9 +116,15 @@ def replay_by_load(target: DataFrame, batches: DataFrame) -> DataFrame:
 
 def star_rollbacks(batches: DataFrame) -> DataFrame:
     """Names whose last-run-wins count differs from their latest-hour count."""
-    by_load = last_load_counts(batches).withColumnRenamed("watch_count", "load_count")
-    by_hour = latest_watch_counts(batches).select("name", F.col("watch_count").alias("hour_count"))
-    return by_load.join(by_hour, "name").where(F.col("load_count") != F.col("hour_count"))
+    both = (
+        batches.where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(
+            F.max(F.struct("loaded_at", "watch_count"))["watch_count"].alias("load_count"),
+            F.max(F.struct("archive_hour", "loaded_at", "watch_count"))["watch_count"].alias("hour_count"),
+        )
+    )
+    return both.where(F.col("load_count") != F.col("hour_count"))
 
 
 def backfill_change_summary(target: DataFrame, batches: DataFrame) -> DataFrame:

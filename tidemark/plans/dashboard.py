@@ -179,12 +179,6 @@ FROM d GROUP BY h
 """
 
 
-def distinct_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity table with each distinct row once (lazy; see the load jobs
-    for the stored repair)."""
-    return _distinct_rows(activity(spark, folder))
-
-
 def approx_top_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Repository names holding at least 1% of all activity rows."""
     return sketches.heavy_hitter_repos(activity(spark, folder))

@@ -10,11 +10,11 @@ from tidemark.functions import archive_hour_of_file, as_instant
 from tidemark.operators import ingest, stars
 from tidemark.operators.merge import union_batches as _union
 from tidemark.plans.common import lake, landing, star_table
-from tidemark.plans.parallel import spread, widen
+from tidemark.plans.parallel import spread
 from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
-from tidemark.sources.lake import read_lake, write_empty_hours, write_lake, write_partitions
+from tidemark.sources.lake import hour_texts, read_lake, replace_hours, write_empty_hours, write_lake
 from tidemark.sources.stars import (
     StarTable,
     StarTableError,
@@ -28,28 +28,29 @@ class BadArchiveError(ValueError):
     """An archive file holds a line that is not one JSON object."""
 
 
-def ingest_lines(lines: DataFrame, lake_path: str, rejected_path: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, lake_path: str, rejected_path: str, partitions: int | None = None) -> DataFrame:
     """Parse landed lines into the lake; a file with a bad line is rejected whole.
 
     First pass: a validity-only parse gives one row per file (its lines and bad
     lines), checkpointed to the shared checkpoint folder; bad files are
-    published under ``rejected_path`` by archive hour. Second pass: the lines
-    of the other files are parsed in full and written to their archive-hour
-    partitions, replacing those hours. A good file with no events leaves its
-    hour as an empty partition. Returns the bad files.
+    published under ``rejected_path`` by archive hour, and an hour whose files
+    are now good leaves that report. Second pass: the lines of the other files
+    are parsed in full and written to their archive-hour partitions, replacing
+    those hours. A good file with no events leaves its hour as an empty
+    partition; a bad one leaves the hour as an earlier good file wrote it.
+    ``partitions`` spreads the lines, see ``spread``. Returns the bad files.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    with spread(lines) as wide:
-        stats = ingest.file_stats(ingest.parse_lines(wide, ingest.VALIDITY_ONLY)).checkpoint()
-        rejected = stats.where(F.col("bad_lines") > 0).select("file_name", "archive_hour", "bad_lines")
-        write_partitions(rejected, rejected_path, ["archive_hour"])
-        rows = ingest.lake_rows(ingest.good_file_events(ingest.parse_lines(wide), rejected))
-        write_lake(rows, lake_path)
+    lines = spread(lines, partitions)
+    stats = ingest.file_stats(ingest.parse_lines(lines, ingest.VALIDITY_ONLY)).checkpoint()
+    rejected = stats.where(F.col("bad_lines") > 0).select("file_name", "archive_hour", "bad_lines")
+    replace_hours(rejected, rejected_path, ["archive_hour"], hour_texts(stats))
+    rows = ingest.lake_rows(ingest.good_file_events(ingest.parse_lines(lines), rejected))
+    write_lake(rows, lake_path)
     empty = stats.groupBy("archive_hour").agg(F.sum("lines").alias("lines"), F.sum("bad_lines").alias("bad"))
-    empty_hours = empty.where((F.col("lines") == 0) & (F.col("bad") == 0) & F.col("archive_hour").isNotNull())
-    hours = [r.h for r in empty_hours.select(F.date_format("archive_hour", "yyyy-MM-dd HH").alias("h")).collect()]
-    write_empty_hours(spark, lake_path, hours, rows.drop("archive_hour").schema)
+    empty_hours = hour_texts(empty.where((F.col("lines") == 0) & (F.col("bad") == 0)))
+    write_empty_hours(spark, lake_path, empty_hours, rows.drop("archive_hour").schema)
     return rejected
 
 
@@ -77,6 +78,7 @@ def run_hourly_star_ingest(
     staging_path: str,
     store: StarTable,
     current: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One hourly run: ingest hour ``hour``, count its stars per repo name,
     publish the counts, stage them and upsert them into the star table.
@@ -84,35 +86,35 @@ def run_hourly_star_ingest(
     The hour's file is the landed file named ``YYYY-MM-DD-H.json.gz``, bare or
     at the end of a path (both tests are pushed into the scan). One aggregate over the parsed hour
     decides the run: it fails before writing anything when a non-blank line is
-    not one JSON object, or a star has a null repo name. The lake partition is
-    written only when the file is also good by the lake's time rules. Counts
-    replace earlier values, so running the same hour twice gives the same
+    not one JSON object, or a star has a null repo name. A creation time that is
+    not ISO text with a zone becomes null in the lake. Counts replace earlier values, so running the same hour twice gives the same
     table. ``current`` is the star table before the run (default: the store's).
     """
     h = as_instant(hour)
     file_name = f"{h:%Y-%m-%d}-{h.hour}.json.gz"
     named = (F.col("file_name") == F.lit(file_name)) | F.col("file_name").endswith(F.lit("/" + file_name))
-    with spread(lines.where(named)) as hour_lines:
-        parsed = ingest.parse_lines(hour_lines).where(~F.col("blank"))
-        star = F.col("event.type") == F.lit(stars.STAR_TYPE)
-        verdict = parsed.agg(
-            F.count_if(F.col("reason") == F.lit(ingest.MALFORMED_JSON)).alias("malformed"),
-            F.count_if(F.col("reason").isNotNull()).alias("bad"),
-            F.count_if(star & F.col("event.repo.name").isNull()).alias("null_names"),
-        ).first()
-        if verdict["malformed"]:
-            raise BadArchiveError(f"archive file {file_name} has a line that is not one JSON object")
-        if verdict["null_names"]:
-            raise StarTableError(f"archive file {file_name} has a star with a null repo name")
-        if not verdict["bad"]:
-            write_lake(ingest.lake_rows(parsed), lake_path)
-        counts = (
-            parsed.where(star)
-            .groupBy(F.col("event.repo.name").alias("name"))
-            .agg(F.count(F.lit(1)).alias("watch_count"))
-            .withColumn("archive_hour", F.lit(h))
-        )
-        write_hourly_counts(counts, counts_path)
+    parsed = ingest.parse_lines(spread(lines.where(named), partitions)).where(~F.col("blank"))
+    star = F.col("event.type") == F.lit(stars.STAR_TYPE)
+    verdict = parsed.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason") == F.lit(ingest.MALFORMED_JSON)).alias("malformed"),
+        F.count_if(star & F.col("event.repo.name").isNull()).alias("null_names"),
+    ).first()
+    if verdict["malformed"]:
+        raise BadArchiveError(f"archive file {file_name} has a line that is not one JSON object")
+    if verdict["null_names"]:
+        raise StarTableError(f"archive file {file_name} has a star with a null repo name")
+    rows = ingest.lake_rows(parsed)
+    write_lake(rows, lake_path)
+    if not verdict["lines"]:
+        write_empty_hours(lines.sparkSession, lake_path, [f"{h:%Y-%m-%d %H}"], rows.drop("archive_hour").schema)
+    counts = (
+        parsed.where(star)
+        .groupBy(F.col("event.repo.name").alias("name"))
+        .agg(F.count(F.lit(1)).alias("watch_count"))
+        .withColumn("archive_hour", F.lit(h))
+    )
+    write_hourly_counts(counts, counts_path, [f"{h:%Y-%m-%d %H}"])
     published = read_hourly_counts(lines.sparkSession, counts_path)
     staged = load_staging(published.where(F.col("archive_hour") == F.lit(h)), staging_path)
     before = current if current is not None else store.read()
@@ -120,34 +122,35 @@ def run_hourly_star_ingest(
 
 
 def hourly_star_ingest(spark: SparkSession, folder: str, hour=None, out: str | None = None) -> DataFrame:
-    """The hourly star run for ``hour`` (default: the latest landed hour) against
-    the folder's star table; returns the new star table."""
+    """The hourly star run for ``hour`` (default: the latest landed hour); returns
+    the new star table. The first run into ``out`` starts from the folder's star
+    table, each later one from the table that the run before it left there."""
     out = out or scratch_path(spark, "hourly-star-ingest")
     lines = landing(spark, folder)
     hour = hour if hour is not None else latest_landed_hour(lines)
+    store = StarTable(spark, f"{out}/star_table")
     return run_hourly_star_ingest(
         lines,
         hour,
         f"{out}/lake",
         f"{out}/watch_counts",
         f"{out}/staging",
-        StarTable(spark, f"{out}/star_table"),
-        current=star_table(spark, folder),
+        store,
+        current=star_table(spark, folder) if store.version() is None else None,
     )
 
 
-def quarantine_lines(lines: DataFrame, lake_path: str, quarantine_path: str) -> DataFrame:
+def quarantine_lines(
+    lines: DataFrame, lake_path: str, quarantine_path: str, partitions: int | None = None
+) -> DataFrame:
     """Split lines: good ones go to the lake by archive hour, bad ones (with a
     reason) to the quarantine table, so one bad line no longer blocks its hour.
     Returns the quarantine table read back."""
-    spark = lines.sparkSession
-    with spread(lines) as wide:
-        parsed = ingest.parse_lines(wide)
-        write_lake(ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull())), lake_path)
-        parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    parsed = ingest.parse_lines(spread(lines, partitions))
+    write_lake(ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull())), lake_path)
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return lines.sparkSession.read.parquet(quarantine_path)
 
 
 def ingest_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -159,7 +162,7 @@ def ingest_quarantine(spark: SparkSession, folder: str, out: str | None = None)
 def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed JSON object's creation time as text and as a UTC instant
     (millisecond precision); lines that are not one JSON object are skipped."""
-    parsed = ingest.parse_lines(widen(landing(spark, folder)), ingest.ID_AND_TIME)
+    parsed = ingest.parse_lines(landing(spark, folder), ingest.ID_AND_TIME)
     return parsed.where(F.col("event").isNotNull()).select(
         "file_name",
         F.col("event.id").alias("id"),
@@ -201,6 +204,6 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The good landed lines (with every field they carry) and the lake's rows
     as one nested table: fields are matched by name, duplicates kept, and a
     field one side lacks is null."""
-    parsed = ingest.parse_lines(widen(landing(spark, folder)))
-    landed_rows = ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull()))
+    parsed = ingest.parse_lines(landing(spark, folder))
+    landed_rows = ingest.lake_rows(parsed.where(~F.col("blank") & F.col("reason").isNull())).drop("line")
     return _union(lake(spark, folder).select(*LAKE.fieldNames()), landed_rows)

@@ -242,3 +242,20 @@ WHERE type = 'WatchEvent' AND created_at >= TIMESTAMPTZ '2025-03-26 00:00:00+00'
   AND created_at < TIMESTAMPTZ '2025-03-28 00:00:00+00'
 GROUP BY repo.name ORDER BY change DESC, repo_name ASC NULLS LAST
 """
+
+
+def stars_by_repo_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars per repository id with its latest name, so a renamed repository is counted once."""
+    return stars.stars_by_repo_id(lake(spark, folder))
+
+
+STARS_BY_REPO_ID_SQL = """
+WITH names AS (
+  SELECT repo.id AS repo_id, repo.name AS repo_name,
+         row_number() OVER (PARTITION BY repo.id ORDER BY created_at DESC NULLS LAST, archive_hour DESC, repo.name) AS place
+  FROM event_lake WHERE repo.id IS NOT NULL AND repo.name IS NOT NULL
+), counts AS (SELECT repo.id AS repo_id, count(*) AS watch_count FROM event_lake WHERE type = 'WatchEvent' GROUP BY 1)
+SELECT c.repo_id, n.repo_name, c.watch_count
+FROM counts c LEFT JOIN names n ON n.repo_id = c.repo_id AND n.place = 1
+ORDER BY c.watch_count DESC, c.repo_id NULLS LAST
+"""

@@ -1,39 +1,15 @@
-"""Parallelism helpers for CPU-heavy stages over few input partitions."""
+"""Parallelism for CPU-heavy stages over few input partitions."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from collections.abc import Iterator
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin over the cluster's parallelism when it
-    has fewer input partitions than that; otherwise ``df`` itself, so a
-    well-partitioned input is never shuffled."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
-
-
-@contextmanager
-def spread(df: DataFrame) -> Iterator[DataFrame]:
-    """Yield ``df`` spread over the cluster's parallelism when it has fewer
-    input partitions than that (one archive file is one task, since gzip text
-    does not split), so a parse that follows runs on every core.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt evenly over ``partitions`` tasks, or as it is read when ``None``.
 
-    The spread copy is persisted for the block, so several passes over it
-    shuffle the lines once; it is recomputed from the source if an executor is
-    lost, and released on exit. Inputs that are already well partitioned pass
-    through untouched, with no shuffle and no cache.
+    One gzip archive file is one task, however many cores there are. Whoever
+    runs a job over a few large files can spread their lines; a run over many
+    files is parallel already and should not pay for the shuffle.
     """
-    wide = widen(df)
-    if wide is df:
-        yield df
-        return
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield wide
-    finally:
-        wide.unpersist()
+    return df if partitions is None else df.repartition(partitions)

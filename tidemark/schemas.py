@@ -113,14 +113,3 @@ HOURLY_COUNTS = StructType(
         StructField("archive_hour", TimestampType()),
     ]
 )
-STAR_BATCHES = StructType(
-    [
-        StructField("archive_hour", TimestampType()),
-        StructField("name", StringType()),
-        StructField("watch_count", LongType()),
-        StructField("loaded_at", TimestampType()),
-    ]
-)
-LANDING_LINES = StructType(
-    [StructField("file_name", StringType()), StructField("line", StringType())]
-)

@@ -10,14 +10,13 @@ from tidemark.sources.activity import (
 from tidemark.sources.lake import (
     path_exists,
     read_lake,
-    read_lake_hour,
+    replace_hours,
     tolerant_scan,
     write_lake,
     write_partitions,
 )
 from tidemark.sources.landing import archive_hour_scan, landed_files, read_landing
 from tidemark.sources.stars import (
-    STAR_STATE,
     StarTable,
     StarTableError,
     VersionedTable,
@@ -29,7 +28,6 @@ from tidemark.sources.stars import (
 )
 
 __all__ = [
-    "STAR_STATE",
     "VersionedTable",
     "StarTable",
     "StarTableError",
@@ -43,8 +41,8 @@ __all__ = [
     "read_flat_activity",
     "read_hourly_counts",
     "read_lake",
-    "read_lake_hour",
     "read_landing",
+    "replace_hours",
     "require_valid",
     "tolerant_scan",
     "write_activity_hours",

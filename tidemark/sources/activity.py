@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import ACTIVITY, ACTIVITY_COLUMNS, ACTIVITY_STORED
-from tidemark.sources.lake import read_parquet, write_partitions
+from tidemark.sources.lake import read_parquet, replace_hours
 
 PARTITIONS = ["event_date", "archive_hour"]
 
 
-def write_activity_hours(flat: DataFrame, path: str) -> None:
+def write_activity_hours(flat: DataFrame, path: str, hours: list[str] | None = None) -> None:
     """Store flattened events (with ``event_date`` and ``archive_hour``),
-    replacing only the (date, hour) partitions being loaded, so re-loading an
-    hour never stores it twice. Rows are clustered by event type inside each
+    replacing the loaded hours under every date they were stored under. Name
+    ``hours`` (``yyyy-MM-dd HH``) when some of them may have no events left. Rows are clustered by event type inside each
     file, so reports filtered to one type skip the other row groups."""
-    write_partitions(flat.select(*ACTIVITY_COLUMNS, *PARTITIONS), path, PARTITIONS, cluster_by=["event_type"])
+    replace_hours(flat.select(*ACTIVITY_COLUMNS, *PARTITIONS), path, PARTITIONS, hours, cluster_by=["event_type"])
 
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:

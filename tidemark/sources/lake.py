@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from tidemark.functions import as_instant
 from tidemark.schemas import LAKE
 from tidemark.session import session_conf
 
+HOUR_FORMAT = "yyyy-MM-dd HH"
+
 
 def write_partitions(
     df: DataFrame,
@@ -50,6 +55,57 @@ def write_partitions(
         )
 
 
+def hour_texts(df: DataFrame) -> list[str]:
+    """The distinct archive hours of a table as ``yyyy-MM-dd HH`` in UTC, in order."""
+    hours = df.where(F.col("archive_hour").isNotNull()).select(F.date_format("archive_hour", HOUR_FORMAT).alias("h"))
+    return sorted(r.h for r in hours.distinct().collect())
+
+
+def replace_hours(
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    hours: list[str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> None:
+    """Write ``df`` by partition, so that the loaded hours hold its rows and no others.
+
+    Overwriting partitions leaves those alone that get no rows this time: an
+    hour that is now empty, or a date that a late event of the hour once fell
+    on. Files of the loaded hours that are still there after the write belong
+    to such partitions, which are then emptied. ``hours`` (``yyyy-MM-dd HH``)
+    names the loaded hours; by default they are those that ``df`` has rows of.
+    """
+    spark = df.sparkSession
+    before = _files_of_hours(spark, path, df.schema, hours, df)
+    write_partitions(df, path, partition_cols, cluster_by=cluster_by)
+    if before:
+        after = _files_of_hours(spark, path, df.schema, hours, df)
+        empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
+        for folder in sorted({file.rpartition("/")[0] for file in before & after}):
+            empty.coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def _files_of_hours(
+    spark: SparkSession, path: str, schema: StructType, hours: list[str] | None, df: DataFrame
+) -> set[str]:
+    """The stored files that hold rows of the hours, read from the partition folders alone."""
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    wanted = hour_texts(df) if hours is None else hours
+    rows = stored.where(F.date_format("archive_hour", HOUR_FORMAT).isin(wanted))
+    return {r.file for r in rows.select(_file_path().alias("file")).distinct().collect()}
+
+
+def _file_path() -> Column:
+    """The path of a scanned row's file as other readers name it; the scan encodes it once more."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def write_lake(events: DataFrame, path: str) -> None:
     """Store lake events as gzip Parquet, one partition per archive hour.
 
@@ -94,48 +150,62 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def read_lake_hour(spark: SparkSession, path: str, hour, schema: StructType = LAKE) -> DataFrame:
-    """One archive hour of the lake; the filter prunes to that hour's partition."""
-    return read_lake(spark, path, schema).where(F.col("archive_hour") == F.lit(as_instant(hour)))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed as a data source."""
+    """True when there is something at ``path``; only its absence is answered with False."""
     try:
         spark.read.format("binaryFile").load(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def tolerant_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Scan a Parquet folder, skipping files that cannot be read.
+    """Scan a Parquet folder, leaving out files that cannot be read in full.
 
-    Returns ``(rows, skipped)``: the rows of every readable file, and one row
-    per unreadable file by base name. A file is suspect when it yields no rows
-    (found by an anti join of a content-free file listing against the scan's
-    file paths); only suspects -- usually none -- are opened again one by one,
-    so a healthy file with no rows is never reported.
+    Returns ``(rows, skipped)``: the rows of every sound file, and one row per
+    damaged file by base name. A file is damaged when fewer rows can be decoded
+    than its footer promises, or when it has no readable footer. The decoded
+    rows of all files are counted in one job; files without any rows, sound or
+    not, are few, and their footers are checked in another.
     """
     reader = spark.read.option("ignoreCorruptFiles", "true")
     if schema is not None:
         reader = reader.schema(schema)
     rows = reader.parquet(path)
-    # The scan's file paths are URL-encoded once more than the listing's.
-    scanned = rows.select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path")
-    ).distinct()
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path")
+    # Counting rows alone reads footers; a hash over all columns decodes them, as
+    # long as the result is asked for.
+    promised = rows.groupBy(_file_path().alias("path")).agg(F.count("*").alias("promised"))
+    every = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    decoded = rows.select(_file_path().alias("path"), every.alias("hash")).groupBy("path").agg(
+        F.count("hash").alias("decoded"), F.bit_xor("hash").alias("content")
+    )
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    counted = listing.join(promised, "path", "left").join(decoded, "path", "left").where(
+        F.col("promised").isNull() | F.col("content").isNull() | (F.col("decoded") < F.col("promised"))
     )
-    suspects = [r.path for r in listing.join(scanned, "path", "left_anti").collect()]
-    skipped = []
-    for p in suspects:
-        try:
-            spark.read.parquet(p).count()
-        except Exception:
-            skipped.append((p.rsplit("/", 1)[-1],))
-    return rows, spark.createDataFrame(skipped, "file_name string")
+    suspects = counted.select("path", F.col("promised").isNull().alias("rowless")).collect()
+    damaged = [r.path for r in suspects if not r.rowless] + _without_footer(spark, [r.path for r in suspects if r.rowless])
+    if damaged:
+        rows = rows.where(~_file_path().isin(damaged))
+    return rows, spark.createDataFrame([(p.rpartition("/")[2],) for p in damaged], "file_name string")
+
+
+def _without_footer(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of the files that are not Parquet files with a readable footer."""
+    if not paths:
+        return []
+
+    def unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    pq.read_metadata(pa.BufferReader(content))
+                except (pa.ArrowException, OSError):
+                    bad.append(path)
+            yield pa.RecordBatch.from_pydict({"path": pa.array(bad, pa.string())})
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return [r.path for r in files.mapInArrow(unreadable, "path string").collect()]

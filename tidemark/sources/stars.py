@@ -5,25 +5,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tidemark.operators.stars import star_table_problems
 from tidemark.schemas import HOURLY_COUNTS, STAR_TABLE
-from tidemark.sources.lake import path_exists, write_partitions
+from tidemark.sources.lake import path_exists, read_parquet, replace_hours
+
+LOG = "version long"
 
 
 class StarTableError(ValueError):
     """A star table or upsert source breaks the table's constraints."""
 
 
-def write_hourly_counts(counts: DataFrame, path: str) -> None:
+def write_hourly_counts(counts: DataFrame, path: str, hours: list[str] | None = None) -> None:
     """Publish hourly counts (archive_hour, name, watch_count), one partition per
-    hour; re-running an hour replaces its partition and keeps all its parts."""
-    write_partitions(counts.select("name", "watch_count", "archive_hour"), path, ["archive_hour"])
+    hour; re-running an hour replaces its partition and keeps all its parts.
+    Name the ``hours`` counted (``yyyy-MM-dd HH``) when some may have no stars."""
+    replace_hours(counts.select("name", "watch_count", "archive_hour"), path, ["archive_hour"], hours)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HOURLY_COUNTS).parquet(path).select("archive_hour", "name", "watch_count")
+    """The published counts; empty when none were ever written."""
+    return read_parquet(spark, path, HOURLY_COUNTS).select("archive_hour", "name", "watch_count")
 
 
 def load_staging(counts: DataFrame, path: str) -> DataFrame:
@@ -54,56 +58,44 @@ def ensure_star_table(spark: SparkSession, path: str) -> DataFrame:
 class VersionedTable:
     """A table kept as immutable Parquet snapshots under one root folder.
 
-    Each commit writes a new snapshot folder and then points ``_current`` at
-    it, so a job never overwrites the snapshot it is reading, and readers never
-    see a half-written one. An absent table reads as empty. One writer owns a
-    table; it remembers the version it last read or wrote, so a commit does
-    not re-read the pointer.
+    A commit writes a new snapshot folder and then adds its number to a log of
+    finished snapshots; nothing that readers use is ever overwritten or removed.
+    The newest logged snapshot is current, so a commit that stops at any point
+    leaves the table as it was. Reading never writes: an absent table reads as
+    empty. One writer owns a table. Old snapshots stay until an operator of the
+    storage removes them; readers need only the current one.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._known: int | None = None
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _log(self) -> str:
+        return f"{self.root}/finished"
 
     def version(self) -> int | None:
-        if self._known is None and path_exists(self.spark, self._pointer):
-            self._known = int(self.spark.read.text(self._pointer).first()["value"])
-        return self._known
+        """The number of the current snapshot; ``None`` before the first commit."""
+        return read_parquet(self.spark, self._log, LOG).agg(F.max("version")).first()[0]
 
     def _snapshot(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def ensure(self) -> int:
-        """Create the table empty, with its schema, if absent."""
-        v = self.version()
-        if v is None:
-            self._write(self.spark.createDataFrame([], self.schema), 0)
-            v = 0
-        return v
-
     def read(self) -> DataFrame:
-        v = self.ensure()
-        return self.spark.read.schema(self.schema).parquet(self._snapshot(v))
+        version = self.version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._snapshot(version))
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Store ``df`` as the next snapshot; returns it read back."""
-        v = (self.version() or 0) + 1
-        self._write(df.select(*self.schema.fieldNames()), v)
+        version = (self.version() or 0) + 1
+        # A stopped commit may have left part of a snapshot that was never logged.
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._snapshot(version))
+        self.spark.createDataFrame([(version,)], LOG).coalesce(1).write.mode("append").parquet(self._log)
         return self.read()
 
-    def _write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._snapshot(version))
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._pointer)
-        self._known = version
-
 
 def _required(df: DataFrame) -> DataFrame:
     """Fail the writing job on a null name or count, whatever wrote them."""
@@ -121,32 +113,21 @@ def _required(df: DataFrame) -> DataFrame:
 
 class StarTable(VersionedTable):
     """The star table ``(name, watch_count)``: both columns required, one row
-    per name. A commit is validated before anything is written. ``schema`` may
-    add columns (the incremental job keeps each count's archive hour);
-    readers that want the plain table select ``name`` and ``watch_count``."""
+    per name. A commit is validated before anything is written."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType = STAR_TABLE):
-        super().__init__(spark, root, schema)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, STAR_TABLE)
 
-    def commit(self, star: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    def commit(self, star: DataFrame, source: DataFrame | None = None, checked: bool = False) -> DataFrame:
         """Validate and store ``star`` as the next snapshot.
 
         With ``source`` -- the rows an upsert merged into a valid table -- only
         the source is checked: a valid table upserted with a valid source is
         valid by construction, so the check shuffles the batch, not the table.
+        ``checked`` says that names can't repeat, as after grouping by them.
         Null names or counts still fail the write itself.
         """
         star = star.select(*self.schema.fieldNames())
-        require_valid(source.select("name", "watch_count") if source is not None else star)
+        if not checked:
+            require_valid(source.select("name", "watch_count") if source is not None else star)
         return super().commit(_required(star))
-
-
-# The star table as the incremental star job keeps it: each name's count and
-# the archive hour it came from (null for counts inherited from the old table).
-STAR_STATE = StructType(
-    [
-        StructField("name", StringType(), nullable=False),
-        StructField("watch_count", LongType(), nullable=False),
-        StructField("archive_hour", TimestampType()),
-    ]
-)

@@ -10,6 +10,7 @@ from tidemark.streaming.jobs import (
     activity_stream,
     hourly_type_counts_stream,
     lake_ingest_stream,
+    refresh_star_table,
     run,
     watch_counts_stream,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "activity_stream",
     "hourly_type_counts_stream",
     "lake_ingest_stream",
+    "refresh_star_table",
     "run",
     "watch_counts_stream",
 ]

@@ -14,8 +14,8 @@ from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, configure
 from tidemark.sources.activity import write_activity_hours
 from tidemark.sources.landing import archive_file_name
-from tidemark.sources.lake import hour_partition_path, write_partitions
-from tidemark.sources.stars import STAR_STATE, StarTable, write_hourly_counts
+from tidemark.sources.lake import hour_partition_path, hour_texts, replace_hours
+from tidemark.sources.stars import StarTable, read_hourly_counts, write_hourly_counts
 
 
 def _landing_stream(spark: SparkSession, landing_path: str, max_files: int | None) -> DataFrame:
@@ -28,10 +28,22 @@ def _landing_stream(spark: SparkSession, landing_path: str, max_files: int | Non
 
 
 def _lake_stream(spark: SparkSession, lake_path: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LAKE)
+    """The archive hour (``yyyy-MM-dd HH``) of every file that arrives in the lake.
+
+    Files are listed, not read, so the empty file of an hour without events
+    arrives like any other.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(lake_path)
+    hour = F.regexp_extract("path", r"archive_hour=(\d+-\d+-\d+)(?: |%20)(\d+)", 1)
+    clock = F.regexp_extract("path", r"archive_hour=(\d+-\d+-\d+)(?: |%20)(\d+)", 2)
+    return reader.load(lake_path).select(F.concat_ws(" ", hour, clock).alias("hour")).where(F.length("hour") > 1)
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str) -> StreamingQuery:
@@ -52,21 +64,25 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def whole_hours(spark: SparkSession, lake_path: str, batch: DataFrame) -> DataFrame:
-    """Every lake row of the archive hours a micro-batch touched.
+def whole_hours(spark: SparkSession, lake_path: str, hours: list[str]) -> DataFrame:
+    """Every lake row of the given archive hours.
 
     A micro-batch may carry only some of an hour's files; re-reading the whole
     hours (only their partition folders are listed) makes each hour's output
-    complete, so overwriting it is idempotent. The hour list is one row per
-    touched hour.
+    complete, so overwriting it is idempotent. An hour is read again for every
+    batch that brings a file of it, so an hour's files should arrive together.
     """
-    hours = batch.select(F.date_format("archive_hour", "yyyy-MM-dd HH").alias("h")).distinct().collect()
     if not hours:
         return spark.createDataFrame([], LAKE)
-    paths = [hour_partition_path(lake_path, r.h) for r in hours]
+    paths = [hour_partition_path(lake_path, hour) for hour in hours]
     return spark.read.schema(LAKE).option("basePath", lake_path).parquet(*paths)
 
 
+def _hours_of(batch: DataFrame) -> list[str]:
+    """The distinct hours of a micro-batch of lake files; one value per touched hour."""
+    return sorted(r.hour for r in batch.distinct().collect())
+
+
 def lake_ingest_stream(
     spark: SparkSession,
     landing_path: str,
@@ -93,70 +109,48 @@ def watch_counts_stream(
     landing_path: str,
     counts_path: str,
     null_names_path: str,
-    star_root: str,
     checkpoint: str,
-    initial: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Count stars in each newly landed archive hour and keep the star table at
-    each repository's latest starred hour.
+    """Count stars in each newly landed archive hour and publish the counts.
 
     Per micro-batch: files with a line that is not one JSON object contribute
-    nothing; the hour's counts replace its published partition; stars with a
-    null repo name are reported; the star table, which keeps each count's
-    archive hour beside it, takes a batch count when its hour is at least the
-    stored one, so a late file never rolls a count back and a replay changes
-    nothing. ``initial`` seeds the table with an existing star table on the
-    first batch.
+    nothing; the other hours' counts replace their published partitions, also
+    when no stars are left; stars with a null repo name are reported. A batch
+    writes only its own hours. ``refresh_star_table`` turns the published
+    counts into the star table.
     """
     configure(spark)
     checkpoint_root(spark)
-    star = StarTable(spark, star_root, STAR_STATE)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         parsed = ingest.parse_lines(df, ingest.STAR_FIELDS)
-        broken = ingest.bad_files(parsed, (ingest.MALFORMED_JSON,))
-        good = ingest.good_file_events(parsed, broken)
+        files = ingest.file_stats(parsed, (ingest.MALFORMED_JSON,)).checkpoint()
+        good = ingest.good_file_events(parsed, files.where(F.col("bad_lines") > 0))
         counts = (
             stars.stars(good, "event.type")
             .groupBy("archive_hour", F.col("event.repo.name").alias("name"))
             .agg(F.count(F.lit(1)).alias("watch_count"))
         ).checkpoint()
-        write_partitions(counts.where(F.col("name").isNull()), null_names_path, ["archive_hour"])
-        named = counts.where(F.col("name").isNotNull())
-        write_hourly_counts(named, counts_path)
-        current = star.read()
-        if star.version() == 0 and initial is not None:
-            current = initial.select("name", "watch_count", F.lit(None).cast("timestamp").alias("archive_hour"))
-        latest = named.groupBy("name").agg(F.max(F.struct("archive_hour", "watch_count")).alias("b")).select(
-            "name", F.col("b.watch_count").alias("watch_count"), F.col("b.archive_hour").alias("archive_hour")
-        )
-        star.commit(_newer_hour_wins(current, latest), source=latest)
+        hours = hour_texts(files.where(F.col("bad_lines") == 0))
+        replace_hours(counts.where(F.col("name").isNull()), null_names_path, ["archive_hour"], hours)
+        write_hourly_counts(counts.where(F.col("name").isNotNull()), counts_path, hours)
 
     return _start(_landing_stream(spark, landing_path, max_files_per_trigger), batch, checkpoint)
 
 
-def _newer_hour_wins(current: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per name, the incoming row when its hour is at least the stored one
-    (a stored null hour is older than any), else the stored row.
+def refresh_star_table(spark: SparkSession, counts_path: str, store: StarTable, initial: DataFrame) -> DataFrame:
+    """Store and return the star table that the published hourly counts give.
 
-    Only the batch's names drive the joins: untouched rows pass through an anti
-    join and touched ones meet the batch in a small outer join, so adaptive
-    execution can broadcast the batch instead of shuffling the whole state.
+    Each name takes its count from the latest hour in which it was starred;
+    names without published counts keep that of ``initial``, the table before
+    the first hour. The result depends on the published hours alone, so late,
+    repeated and corrected hours need no special care. Run it after the stream
+    has drained, or on a schedule.
     """
-    names = latest.select("name")
-    kept = current.join(names, "name", "left_anti")
-    touched = current.join(names, "name", "left_semi").alias("c")
-    n = latest.alias("n")
-    take_new = F.col("c.name").isNull() | F.col("c.archive_hour").isNull() | (
-        F.col("n.archive_hour") >= F.col("c.archive_hour")
-    )
-    merged = touched.join(n, F.col("c.name") == F.col("n.name"), "right_outer").select(
-        F.col("n.name").alias("name"),
-        F.when(take_new, F.col("n.watch_count")).otherwise(F.col("c.watch_count")).alias("watch_count"),
-        F.when(take_new, F.col("n.archive_hour")).otherwise(F.col("c.archive_hour")).alias("archive_hour"),
-    )
-    return kept.unionByName(merged)
+    counts = read_hourly_counts(spark, counts_path).where(F.col("name").isNotNull())
+    latest = counts.groupBy("name").agg(F.max_by("watch_count", "archive_hour").alias("watch_count"))
+    return store.commit(stars.upsert_star_counts(initial, latest), checked=True)
 
 
 def activity_stream(
@@ -171,7 +165,9 @@ def activity_stream(
     configure(spark)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_activity_hours(flatten_events(whole_hours(spark, lake_path, df), keep_partitions=True), activity_path)
+        hours = _hours_of(df)
+        flat = flatten_events(whole_hours(spark, lake_path, hours), keep_partitions=True)
+        write_activity_hours(flat, activity_path, hours)
 
     return _start(_lake_stream(spark, lake_path, max_files_per_trigger), batch, checkpoint)
 
@@ -188,7 +184,8 @@ def hourly_type_counts_stream(
     configure(spark)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        counts = hourly_event_counts(whole_hours(spark, lake_path, df))
-        write_partitions(counts, counts_path, ["archive_hour"])
+        hours = _hours_of(df)
+        counts = hourly_event_counts(whole_hours(spark, lake_path, hours))
+        replace_hours(counts, counts_path, ["archive_hour"], hours)
 
     return _start(_lake_stream(spark, lake_path, max_files_per_trigger), batch, checkpoint)
