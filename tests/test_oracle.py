@@ -32,6 +32,7 @@ SORTED = {
     "top_watch_share",
     "bot_activity_share",
     "repo_star_velocity",
+    "stars_by_repo_id",
 }
 
 
