@@ -70,8 +70,9 @@ def test_stream_holds_shared_turns_once_depth_first(spark):
         while up:
             above.insert(0, (nodes[up].start, nodes[up].start + len(nodes[up].tokens)))
             up = nodes[up].parent
-        assert [tuple(x) for x in r.attends] == above
         assert r.position == sum(b - a for a, b in above)
+        assert [t for a, b in r.attends for t in range(a, b)] == [t for a, b in above for t in range(a, b)]
+        assert len(r.attends) == sum(i == 0 or above[i - 1][1] != a for i, (a, _) in enumerate(above))
         text = r.formatted[r.text_start : r.text_start + r.text_length]
         assert r.formatted.startswith(chat.START) and r.formatted == r.formatted[: r.text_start] + text + chat.END + "\n"
         assert chat.START not in text and chat.END not in text

@@ -39,23 +39,32 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def _with_paths(conversations: DataFrame) -> DataFrame:
-    """One row per turn: ``conv_id, place, path, role, text``. A path chains the keys of all turns up to this one."""
+def _with_keys(conversations: DataFrame) -> DataFrame:
+    """One row per turn: ``conv_id, place, node, parent, role, text, whole``.
+
+    A node's key hashes its turn and the key of the turn before. ``whole`` holds
+    all keys of a conversation, on its last turn only.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for conv_id, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                path = ""
+                keys: list[str] = []
                 for place, turn in enumerate(turns):
-                    said = f"{path[-KEY:]}{len(turn['role'])} {turn['role']}{turn['text']}"
-                    path += hashlib.sha256(said.encode("utf-8", "replace")).hexdigest()[:KEY]
-                    rows.append((conv_id, place, path, turn["role"], turn["text"]))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["conv_id", "place", "path", "role", "text"])
-
-    return conversations.mapInArrow(walk, "conv_id long, place long, path string, role string, text string")
+                    parent = keys[-1] if keys else None
+                    said = f"{parent or ''}{len(turn['role'])} {turn['role']}{turn['text']}"
+                    keys.append(hashlib.sha256(said.encode("utf-8", "replace")).hexdigest()[:KEY])
+                    whole = keys if place == len(turns) - 1 else None
+                    rows.append((conv_id, place, keys[-1], parent, turn["role"], turn["text"], whole))
+            names = ["conv_id", "place", "node", "parent", "role", "text", "whole"]
+            kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.list_(pa.string())]
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    return conversations.mapInArrow(
+        walk, "conv_id long, place long, node string, parent string, role string, text string, whole array<string>"
+    )
 
 
 def _tokenized(nodes: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -69,8 +78,8 @@ def _tokenized(nodes: DataFrame, tokenizer_json: str) -> DataFrame:
         start = coder.tokenizer.get_vocab_size(with_added_tokens=True)
         line, at, part = coder.ids("\n"), 0, TaskContext.get().partitionId()
         for batch in batches:
-            columns: dict[str, list] = {"path": batch.column(0).to_pylist(), "tokens": [], "text_from": [], "text_to": [], "offset": []}
-            for role, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            columns: dict[str, list] = {"tokens": [], "text_from": [], "text_to": [], "offset": []}
+            for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist()):
                 head, body = [start, *coder.ids(role), *line], coder.ids(text)
                 tokens = [*head, *body, start + 1, *line]
                 columns["tokens"].append(tokens)
@@ -78,15 +87,17 @@ def _tokenized(nodes: DataFrame, tokenizer_json: str) -> DataFrame:
                 columns["text_to"].append(len(head) + len(body))
                 columns["offset"].append(at)
                 at += len(tokens)
-            kinds = [pa.string(), pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.int64()]
+            kinds = [pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.int64()]
             arrays = [pa.array(c, k) for c, k in zip(columns.values(), kinds)]
-            arrays += [batch.column(1), batch.column(2), pa.array([part] * len(batch), pa.int32())]
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, "role", "text", "part"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *arrays, pa.array([part] * len(batch), pa.int32())], [*batch.schema.names, *columns, "part"]
+            )
 
-    ordered = nodes.select("path", "role", "text").repartitionByRange("path").sortWithinPartitions("path")
-    return ordered.mapInArrow(
+    ordered = nodes.select("first", "place", "node", "parent", "role", "text").repartitionByRange("first", "place")
+    return ordered.sortWithinPartitions("first", "place").mapInArrow(
         encode,
-        "path string, tokens array<int>, text_from int, text_to int, offset long, role string, text string, part int",
+        "first long, place long, node string, parent string, role string, text string, "
+        "tokens array<int>, text_from int, text_to int, offset long, part int",
     )
 
 
@@ -105,7 +116,7 @@ def prefix_tree(
     (code points of ``formatted`` that hold the text), ``tokens``, ``start``
     (where they begin in the stream), ``position`` (position id of the first
     one), ``attends`` (stream intervals of the ancestors, from the first turn
-    on), and ``loss_from``, ``loss_to`` (the tokens to train on; equal unless
+    on; those that follow each other are one interval), and ``loss_from``, ``loss_to`` (the tokens to train on; equal unless
     the assistant speaks). Members name the node of every turn:
     ``conv_id, place, node``.
 
@@ -121,50 +132,67 @@ def prefix_tree(
         F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text")
     )
     conversations = turns.groupBy(F.col(conv_col).cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    paths = stored(_with_paths(conversations), "turn-paths")
-    last = lambda path: F.right(path, F.lit(KEY))
-    distinct = paths.groupBy("path").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    escaped_nodes = distinct.select("path", escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
-    nodes = stored(_tokenized(escaped_nodes, tokenizer_json), "turn-tokens")
+    said_turns = stored(_with_keys(conversations), "turn-keys")
+
+    # In the order of their keys, conversations that share a beginning are neighbours.
+    # The first of them brings its nodes into the stream, which makes it depth-first.
+    different = said_turns.where("whole is not null").groupBy("node").agg(F.first("whole").alias("whole"))
+    ranked = stored(
+        different.repartitionByRange("whole").sortWithinPartitions("whole").select(F.monotonically_increasing_id().alias("rank"), "whole"),
+        "turn-order",
+    )
+    steps = ranked.select("rank", F.explode("whole").alias("node"))
+    distinct = said_turns.groupBy("node").agg(*[F.first(c).alias(c) for c in ("place", "parent", "role", "text")])
+    escaped_nodes = distinct.withColumns({c: escaped(F.col(c)) for c in ("role", "text")})
+    nodes = stored(
+        _tokenized(escaped_nodes.join(steps.groupBy("node").agg(F.min("rank").alias("first")), "node"), tokenizer_json), "turn-tokens"
+    )
 
     # One row per partition, so a window over all of them is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = nodes.groupBy("part").agg(F.sum(F.size("tokens")).alias("size"))
     shifts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shift"))
-    placed = stored(
-        nodes.join(shifts, "part").select("path", last("path").alias("node"), (F.col("offset") + F.col("shift")).alias("start"), F.size("tokens").alias("size")),
-        "turn-places",
+    start = F.col("offset") + F.col("shift")
+    placed = stored(nodes.join(shifts, "part").select("node", start.alias("start"), (start + F.size("tokens")).alias("end")), "turn-places")
+
+    # The stream intervals of each conversation, and from them those before each node.
+    along = Window.partitionBy("rank").orderBy("start")
+    apart = F.coalesce(F.lag("end").over(along) != F.col("start"), F.lit(True)).cast("int")
+    intervals = (
+        steps.join(placed, "node")
+        .withColumn("apart", apart)
+        .withColumn("interval", F.sum("apart").over(along))
+        .groupBy("rank", "interval")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(F.col("rank").alias("first"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("intervals"))
     )
-    depth = F.length("path") / KEY
-    above = placed.where(depth > 1).select(
-        F.col("node").alias("below"), F.explode(F.sequence(F.lit(1), depth.cast("int") - 1)).alias("level"), F.col("path").alias("whole")
-    ).select("below", F.substring("whole", (F.col("level") - 1) * KEY + 1, F.lit(KEY)).alias("node"))
-    interval = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
-    ancestors = (
-        above.join(placed, "node").groupBy("below").agg(F.sort_array(F.collect_list(interval)).alias("attends"), F.sum("size").alias("position"))
+    before_node = F.transform(
+        F.filter("intervals", lambda i: i["start"] < F.col("start")),
+        lambda i: F.struct(i["start"].alias("start"), F.least(i["end"], F.col("start")).alias("end")),
     )
     formatted = F.concat(F.lit(START), "role", F.lit("\n"), "text", F.lit(END + "\n"))
     trained = F.col("role") == TRAINED_ROLE
     tree = (
-        nodes.withColumn("node", last("path"))
-        .join(placed.select("node", "start"), "node")
-        .join(ancestors.withColumnRenamed("below", "node"), "node", "left")
+        nodes.join(placed.select("node", "start"), "node")
+        .join(intervals, "first")
+        .withColumn("attends", before_node)
         .select(
             "node",
-            F.when(F.length("path") > KEY, F.substring("path", F.length("path") - 2 * KEY + 1, F.lit(KEY))).alias("parent"),
+            "parent",
             formatted.alias("formatted"),
             (F.length("role") + len(START) + 1).alias("text_start"),
             F.length("text").alias("text_length"),
             "tokens",
             "start",
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.coalesce("attends", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("attends"),
+            F.aggregate("attends", F.lit(0).cast("long"), lambda tokens, i: tokens + i["end"] - i["start"]).alias("position"),
+            "attends",
             "text_from",
             F.when(trained, F.col("text_to")).otherwise(F.col("text_from")).alias("loss_to"),
         )
         .withColumnRenamed("text_from", "loss_from")
     )
-    return stored(tree, "turn-tree"), paths.select("conv_id", "place", last("path").alias("node"))
+    return stored(tree, "turn-tree"), said_turns.select("conv_id", "place", "node")
 
 
 def conversation_digests(tree: DataFrame, members: DataFrame) -> DataFrame:
