@@ -45,33 +45,8 @@ TRAINING_CHARS = 4000
 # Distinct words an encoder remembers before it starts over.
 KNOWN_WORDS = 1 << 19
 READ_BYTES = 8 << 20
-
-
-def _byte_characters() -> dict[int, str]:
-    """How byte-level vocabularies spell bytes: visible Latin-1 characters as
-    themselves, the others in order as the characters from 256 on."""
-    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
-BYTE_CHARACTERS = _byte_characters()
-
-
-class Uncuttable(Exception):
-    """A text has white space where its words can't be encoded on their own."""
-
-
-class _KnownWords(dict):
-    """Ids of words that follow a space, encoded when first asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise Uncuttable
-        ids = self[word] = self.encode(word)
-        return ids
+# How byte-level vocabularies spell a space.
+SPACE = "\u0120"
 
 
 class Encoder:
@@ -80,7 +55,8 @@ class Encoder:
     Byte-level tokenizers split a text before every single space that stands
     between two words, so a text's ids are those of its words in a row. Texts
     with other white space, and other kinds of tokenizers, go through the
-    tokenizer whole.
+    tokenizer whole. New words of a text go through it together, since a call
+    costs more than a word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -89,34 +65,39 @@ class Encoder:
         self.dtype = np.dtype(f"<u{self.width}")
         kind = type(self.tokenizer.pre_tokenizer).__name__
         self.by_word = kind == "ByteLevel" and self.tokenizer.normalizer is None
-        self.model = self.tokenizer.model
-        self.known = _KnownWords(self._after_space)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def _after_space(self, word: str) -> bytes:
-        """The ids of a space and a word. Words of letters only are one piece, which goes to the model directly."""
-        if not word.isalpha():
-            return self._whole(" " + word)
-        spelled = (" " + word).encode("utf-8", "replace").decode("latin-1").translate(BYTE_CHARACTERS)
-        return np.array([token.id for token in self.model.tokenize(spelled)], self.dtype).tobytes()
+        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn(self, words: list[str]) -> bool:
+        """Remember the ids of words that follow a space; false if they can't be encoded on their own."""
+        if not all(words) or any(word[0].isspace() or word[-1].isspace() for word in words):
+            return False
+        ids = self._whole(" " + " ".join(words))
+        starts = np.flatnonzero(self.begins[ids])
+        if len(starts) != len(words) or starts[0]:
+            return False
+        data, edges = ids.tobytes(), [*(starts * self.width).tolist(), len(ids) * self.width]
+        self.known.update((word, data[start:end]) for word, start, end in zip(words, edges, edges[1:]))
+        return True
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``width`` bytes."""
         if not text:
             return b""
         if not self.by_word:
-            return self._whole(text)
+            return self._whole(text).tobytes()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         first, *rest = text.split(" ")
-        if first[-1:].isspace():
-            return self._whole(text)
-        try:
-            return self._whole(first) + b"".join(map(self.known.__getitem__, rest))
-        except Uncuttable:
-            return self._whole(text)
+        new = list(set(rest).difference(self.known))
+        if first[-1:].isspace() or (new and not self._learn(new)):
+            return self._whole(text).tobytes()
+        return self._whole(first).tobytes() + b"".join(map(self.known.__getitem__, rest))
 
     def ids(self, text: str | None) -> list[int]:
         """The ids of a text as a list."""
@@ -140,7 +121,10 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
 
 def write_shard(uri: str, docs: Iterable[tuple[int | None, bytes]], width: int, dictionary: bytes) -> tuple[int, int]:
     """Write ``(id, serialized token ids)`` pairs as one shard; returns its documents and tokens."""
-    compressor = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    if shared:
+        shared.precompute_compress(level=LEVEL)
+    compressor = zstandard.ZstdCompressor(LEVEL, dict_data=shared)
     starts, ids, known, tokens = [0], [], [], 0
     system, path = open_uri(uri)
     with system.open_output_stream(path) as out:
