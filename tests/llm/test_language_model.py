@@ -69,6 +69,22 @@ def test_classes_beat_single_words_on_held_out_text(spark):
     assert 10 ** model.log_next.max() <= 1 and all(r.score < 0 for r in rows)
 
 
+@pytest.mark.parametrize("frequent", [1 << 17, 700])
+def test_rarer_words_get_a_class_by_their_neighbours(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm, "FREQUENT", frequent)
+    # Made-up words with one ending that occur in two surroundings, each with a few frequent words.
+    sides = [("ka", "ki"), ("mo", "mi")]
+    texts = [" ".join(f"f{i}" for i in range(700))] * 20
+    texts += [f"{a} {a}{i}xx {b}" for a, b in sides for i in range(100)] * 5
+    texts += [f"{a} {a}q{i} {b}" for a, b in sides for i in range(5)] * 300
+    model, counts = lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tested = [f"{a} {word}{i}xx {b}" for a, b in sides for word in ("ka", "mo") for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(tested)), "doc_id long, text string")
+    found = [r.score for r in lm.score(docs, model, counts).orderBy("doc_id").collect()]
+    ka_ka, ka_mo, mo_ka, mo_mo = (sum(found[k : k + 100]) / 100 for k in range(0, 400, 100))
+    assert ka_ka + mo_mo > ka_mo + mo_ka + 1
+
+
 def test_no_training_text(spark):
     empty = spark.createDataFrame([], "text string")
     model, counts = lm.train(empty)

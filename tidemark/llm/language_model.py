@@ -2,12 +2,14 @@
 
 Every word belongs to one class. The model gives a word the probability of its
 class after the class before it, times the word's share of its class. Classes
-come from exchange clustering: units are moved between classes as long as that
-raises the likelihood of the corpus. A frequent word is a unit of its own; all
-other words, seen or not, share units by their endings, so that every word has
-a class while the clustered table stays the same size for any corpus.
-
-All counts cover the whole training corpus. The counts of the most frequent
+come from exchange clustering: words are moved between classes as long as that
+raises the likelihood of the corpus. The most frequent words are clustered
+first, one move at a time, together with units that all other words share by
+their endings. Every other word of the corpus then leaves its unit for the
+class that fits its own neighbours best. Words that training never saw stay in
+the classes of their endings.
+
+All counts cover the whole training corpus. The counts and classes of frequent
 words travel with the model; those of the others, whose number grows with the
 corpus, stay in a table that the documents' rarer words are joined with.
 """
@@ -18,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,11 +31,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import ascii_words, fold, stored, table
 
 END = b""  # the token that closes every text; no word is empty
-FREQUENT = 1 << 17  # words whose counts travel with the model
+FREQUENT = 1 << 17  # words whose counts and classes travel with the model
 OWN_UNITS = 600  # the most frequent words, each a unit of its own
 ENDINGS = 200  # units of all other words, by their last two bytes
 CLASSES = 48
 PASSES = 8
+WORD_PASSES = 2  # times that every word outside the own units may move
+BLOCK = 1024  # words moved at once
 HELD_WORDS = 400_000  # distinct words a task counts before it hands them on
 
 
@@ -60,47 +65,102 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Vocabulary(dict):
-    """Codes of words: frequent words in order of frequency, then the units of endings."""
+UNITS = OWN_UNITS + ENDINGS
 
-    def __init__(self, frequent: list[bytes]):
-        super().__init__((word, code) for code, word in enumerate(frequent))
-        self.frequent = len(frequent)
 
-    def __missing__(self, word: bytes) -> int:
-        return self.frequent + zlib.crc32(word[-2:]) % ENDINGS
+def ending(word: bytes) -> int:
+    """The unit that a word without its own shares with others."""
+    return OWN_UNITS + zlib.crc32(word[-2:]) % ENDINGS
 
-    def codes(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-    def units(self, words: list[bytes]) -> np.ndarray:
-        """The unit of every code: the end token, frequent words, endings."""
-        unit = np.array(
-            [0 if w == END else code if code < OWN_UNITS else OWN_UNITS + zlib.crc32(w[-2:]) % ENDINGS for code, w in enumerate(words)],
-            np.int64,
-        )
-        return np.concatenate([unit, OWN_UNITS + np.arange(ENDINGS)])
+def encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """``row, doc_id, codes, rare, endings`` of every row of ``docs``, which has an id and a text.
 
+    A frequent word's code is its place in ``frequent``, where the end token is
+    first. Other words are listed once a text in ``rare``, with their units in
+    ``endings``; their codes go on from the frequent ones by their place there.
+    Every text ends with the end token. ``row`` tells rows with equal ids apart.
+    """
 
-UNITS = OWN_UNITS + ENDINGS
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {word: code for code, word in enumerate(frequent)}
+        for batch in batches:
+            codes, rares, endings = [], [], []
+            for text in batch.column(1).to_pylist():
+                words = ascii_words(text)
+                words.append(END)
+                line = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
+                rare: dict[bytes, int] = {}
+                for i in np.flatnonzero(line < 0).tolist():
+                    line[i] = len(frequent) + rare.setdefault(words[i], len(rare))
+                codes.append(line)
+                rares.append(list(rare))
+                endings.append([ending(word) for word in rare])
+            columns = [pa.array(codes, pa.list_(pa.int32())), pa.array(rares, pa.list_(pa.binary())), pa.array(endings, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "codes", "rare", "endings"])
+
+    coded = docs.mapInArrow(code, "doc_id long, codes array<int>, rare array<binary>, endings array<int>")
+    return stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded")
+
+
+def look_up(coded: DataFrame, words: DataFrame | None) -> DataFrame:
+    """``coded`` with the places, counts and classes of those rare words that ``words`` has."""
+    if words is None:
+        return coded.withColumn("found", F.lit(None).cast("array<struct<place: int, n: bigint, class: int>>"))
+    each = coded.select("row", F.posexplode("rare").alias("place", "word"))
+    found = each.join(words, "word").groupBy("row").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
+    return coded.join(found, "row", "left")
 
 
-def count_unit_pairs(texts: DataFrame, vocabulary: Vocabulary, unit: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other unit; texts begin and end with unit 0."""
+@dataclass
+class Tokens:
+    """All tokens of a batch of encoded texts, one text after the other."""
+
+    first: np.ndarray  # by text: its first token
+    codes: np.ndarray  # by token; rare words go on from the frequent ones through the whole batch
+    of: np.ndarray  # by token: its class
+    count: np.ndarray  # by rare word: how often training saw it
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, class_of: np.ndarray, ending_class: np.ndarray) -> Tokens:
+        """``class_of`` has the classes of frequent words, ``ending_class`` those of all units."""
+        codes, endings, found = (batch.column(name) for name in ("codes", "endings", "found"))
+        length = codes.value_lengths().to_numpy(zero_copy_only=False)
+        rare = endings.value_lengths().to_numpy(zero_copy_only=False)
+        before = np.cumsum(rare) - rare
+        flat = codes.flatten().to_numpy().astype(np.int64)
+        flat += np.where(flat >= len(class_of), np.repeat(before, length), 0)
+        rare_class = ending_class[endings.flatten().to_numpy()]
+        count = np.zeros(len(rare_class), np.int64)
+        seen = found.flatten()
+        if len(seen):
+            at = np.repeat(before, found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            place, n, of = (x.to_numpy() for x in seen.flatten())
+            count[at + place] = n
+            rare_class[at + place] = of
+        return cls(np.cumsum(length) - length, flat, np.concatenate([class_of, rare_class])[flat], count)
+
+    def before(self) -> np.ndarray:
+        """The class before every token. Texts end with class 0, and so begin after it."""
+        return np.concatenate([[0], self.of[:-1]])
+
+
+def count_pairs(coded: DataFrame, class_of: np.ndarray, ending_class: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each class follows each other class; texts begin and end with class 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
+        pairs = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                line = np.concatenate([[0], unit[vocabulary.codes(ascii_words(text))], [0]])
-                np.add.at(pairs, line[:-1] * UNITS + line[1:], 1)
+            tokens = Tokens.read(batch, class_of, ending_class)
+            np.add.at(pairs, tokens.before() * kinds + tokens.of, 1)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
-    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(UNITS * UNITS)
+    read = coded.select("codes", "endings", "found")
+    counted = read.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(kinds * kinds)
     pairs[counted["pair"].to_numpy(np.int64)] = counted["n"].to_numpy(np.float64)
-    return pairs.reshape(UNITS, UNITS)
+    return pairs.reshape(kinds, kinds)
 
 
 def _times_log(x: np.ndarray) -> np.ndarray:
@@ -159,13 +219,110 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     return of
 
 
+def best_classes(around: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class of every word at which the likelihood is highest while all others stay.
+
+    ``around`` has a row per word: how often each class comes before it, then
+    how often each comes after it. ``old`` are the present classes, ``between``
+    the counts of all pairs of classes. A word's pairs with its old and its new
+    class are taken one by one, as if they didn't share a cell of ``between``.
+    """
+    classes = len(between)
+    cells = np.concatenate([between, between.T])  # by neighbour's class and side: counts with every class
+    word, side = np.nonzero(around)
+    n = around[word, side]
+    kinds, kind = np.unique(n * len(cells) + side, return_inverse=True)
+    more, at = np.divmod(kinds, len(cells))
+    joins = _times_log(cells[at] + more[:, None]) - _times_log(cells[at])
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    gain = np.add.reduceat(joins[kind], starts)
+    present = cells[side, old[word]]
+    gain[np.arange(len(old)), old] = np.add.reduceat(_times_log(present) - _times_log(present - n), starts)
+    size = between.sum(axis=1)
+    total = around[:, classes:].sum(axis=1)
+    grown = _times_log(size + total[:, None]) - _times_log(size)
+    grown[np.arange(len(old)), old] = _times_log(size[old]) - _times_log(size[old] - total)
+    gain -= 2 * grown
+    new = 1 + gain[:, 1:].argmax(axis=1)
+    rows = np.arange(len(old))
+    return np.where(gain[rows, new] > gain[rows, old] + 1e-6, new, old)
+
+
+def move_words(coded: DataFrame, class_of: np.ndarray, ending_class: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+    """Move every word without an own unit to its best class.
+
+    Returns the classes of the frequent words and the table ``word, n, class``
+    of all others. Neighbours count with the classes they have in ``coded``.
+    """
+    frequent, sides = len(class_of), 2 * CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.int32()]
+        names = ["block", "counts", "word", "around"]
+        sums = np.zeros(frequent * sides, np.int32)
+        for batch in batches:
+            tokens = Tokens.read(batch, class_of, ending_class)
+            before, after = tokens.before(), np.append(tokens.of[1:], 0)
+            own = np.flatnonzero((tokens.codes >= OWN_UNITS) & (tokens.codes < frequent))
+            np.add.at(sums, tokens.codes[own] * sides + before[own], np.int32(1))
+            np.add.at(sums, tokens.codes[own] * sides + CLASSES + after[own], np.int32(1))
+            rare = np.flatnonzero(tokens.codes >= frequent)
+            words = batch.column("rare").flatten().take(pa.array(tokens.codes[rare] - frequent))
+            around = (before[rare] * CLASSES + after[rare]) * CLASSES + tokens.of[rare]
+            none = [pa.nulls(len(rare), kind) for kind in kinds[:2]]
+            yield pa.RecordBatch.from_arrays([*none, words, pa.array(around, pa.int32())], names)
+        blocks = []
+        for start in range(0, len(sums), BLOCK * sides):
+            part = sums[start : start + BLOCK * sides]
+            seen = np.flatnonzero(part)
+            if len(seen):
+                blocks.append((start // (BLOCK * sides), np.stack([seen.astype(np.int32), part[seen]]).tobytes(), None, None))
+        columns = list(zip(*blocks)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    def move_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen, n = np.frombuffer(counts, np.int32).reshape(2, -1)
+                sums.setdefault(block, np.zeros(BLOCK * sides, np.int64))[seen] += n
+        for block, around in sums.items():
+            around = around.reshape(BLOCK, sides)
+            present = np.flatnonzero(around.any(axis=1))
+            codes = block * BLOCK + present
+            new = best_classes(around[present], class_of[codes], between)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(new, pa.int32())], ["code", "class"])
+
+    def move_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(start, BLOCK)
+                n = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+                pair, old = np.divmod(batch.column(1).flatten().to_numpy().astype(np.int64), CLASSES)
+                before, after = np.divmod(pair, CLASSES)
+                row = np.repeat(np.arange(len(n)) * sides, n)
+                around = np.bincount(np.concatenate([row + before, row + CLASSES + after]), minlength=len(n) * sides)
+                new = best_classes(around.reshape(-1, sides), old[np.cumsum(n) - n], between)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(new, pa.int32())], ["word", "n", "class"])
+
+    read = coded.select("codes", "rare", "endings", "found")
+    neighbours = stored(read.mapInArrow(count, "block int, counts binary, word binary, around int"), "neighbours")
+    blocks = neighbours.where("block is not null").select("block", "counts").repartition("block")
+    moved = blocks.mapInArrow(move_frequent, "code long, class int").toPandas()
+    class_of = class_of.copy()
+    class_of[moved["code"].to_numpy(np.int64)] = moved["class"].to_numpy(np.int64)
+    rare = neighbours.where("word is not null").groupBy("word").agg(F.collect_list("around").alias("around"))
+    return class_of, stored(rare.mapInArrow(move_rare, "word binary, n long, class int"), "rare-words")
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs besides the counts of rarer words."""
+    """What scoring needs besides the counts and classes of rarer words."""
 
-    vocabulary: Vocabulary
-    log_count: np.ndarray  # by code: log10(count + 0.5); 0 for words looked up in the table
-    class_of: np.ndarray  # by code
+    frequent: list[bytes]
+    count: np.ndarray  # by frequent word
+    class_of: np.ndarray  # by frequent word
+    ending_class: np.ndarray  # by unit
     log_next: np.ndarray  # log10 probability of a class after a class
     log_size: np.ndarray  # by class: log10 of the count all its words share
     tokens: int
@@ -193,49 +350,41 @@ def _most_frequent(counts: DataFrame) -> pd.DataFrame:
 
 
 def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Count and cluster the only column of ``texts``; returns the model and the table of all word counts."""
-    counts = stored(count_words(texts), "word-counts")
-    top = _most_frequent(counts)
+    """Count and cluster the only column of ``texts``; returns the model and the table ``word, n, class`` of rarer words."""
+    top = _most_frequent(stored(count_words(texts), "word-counts"))
     words = top["word"].tolist() or [END]
-    vocabulary = Vocabulary(words)
-    unit = vocabulary.units(words)
-    pairs = count_unit_pairs(texts, vocabulary, unit)
-    class_of = cluster(pairs)[unit]
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, CLASSES), np.int64)
-        for batch in batches:
-            of = class_of[vocabulary.codes(batch.column(0).to_pylist())]
-            np.add.at(sums[0], of, batch.column(1).to_numpy())
-            sums[1] += np.bincount(of, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(sums[0]), pa.array(sums[1])], ["class", "n", "words"])
-
-    sizes = np.zeros((2, CLASSES))
-    by_class = counts.mapInArrow(classify, "class long, n long, words long").groupBy("class").agg(F.sum("n"), F.sum("words"))
-    for k, n, distinct in by_class.collect():
-        sizes[:, k] = n, distinct
-    member = np.eye(CLASSES)[cluster_of_units(class_of, unit)]
-    between = member.T @ pairs @ member + 0.5
+    count = top["n"].to_numpy(np.int64) if len(top) else np.zeros(1, np.int64)
+    coded = encode(texts.select(F.lit(0).cast("long").alias("doc_id"), F.col(texts.columns[0]).alias("text")), words)
+    unit = np.array([code if code < OWN_UNITS else ending(word) for code, word in enumerate(words)], np.int64)
+    placed = look_up(coded, None)
+    pairs = count_pairs(placed, unit, np.arange(UNITS), UNITS)
+    ending_class = cluster(pairs)
+    class_of = ending_class[unit]
+    member = np.eye(CLASSES)[ending_class]
+    between = member.T @ pairs @ member
+    for _ in range(WORD_PASSES):
+        class_of, rare = move_words(placed, class_of, ending_class, between)
+        placed = stored(look_up(coded, rare), "placed")
+        between = count_pairs(placed, class_of, ending_class, CLASSES)
+
+    sizes = np.stack([np.bincount(class_of, count, CLASSES), np.bincount(class_of, count > 0, CLASSES)])
+    for k, n, distinct in rare.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, k] += n, distinct
+    between += 0.5
     model = ClassModel(
-        vocabulary,
-        np.concatenate([np.log10(top["n"].to_numpy(np.float64) + 0.5) if len(top) else np.log10([0.5]), np.zeros(ENDINGS)]),
+        words,
+        count,
         class_of,
+        ending_class,
         np.log10(between / between.sum(axis=1, keepdims=True)),
         np.log10(sizes[0] + 0.5 * (sizes[1] + 1)),
         int(sizes[0].sum()),
         int(sizes[1].sum()),
     )
-    return model, counts
-
-
-def cluster_of_units(class_of: np.ndarray, unit: np.ndarray) -> np.ndarray:
-    """The class of every unit, from those of the codes."""
-    of = np.zeros(UNITS, np.int64)
-    of[unit] = class_of
-    return of
+    return model, rare
 
 
-def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: ClassModel, rare: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts, one row per input row.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
@@ -243,50 +392,24 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
     ``score`` (of the class model), both sums over the tokens. Null and empty
     texts consist of the end token. Other columns are not read.
 
-    Both models need the logarithm of every token's count. What a task can't
-    add up from the frequent words it leaves to a join, as a list of the
-    document's rarer words and how often each occurs.
+    ``rare`` is the table of rarer words that belongs to the model.
     """
     unigram = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    end_known = model.vocabulary[END] < model.vocabulary.frequent and model.tokens > 0
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = model.vocabulary
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = ascii_words(text)
-                codes = np.append(vocabulary.codes(words), 0)
-                of = model.class_of[codes]
-                rare = Counter(words[i] for i in np.flatnonzero(codes >= vocabulary.frequent))
-                steps = model.log_next[np.append(0, of[:-1]), of].sum() - model.log_size[of].sum()
-                known = len(codes) - rare.total() - (not end_known)
-                rows.append((doc_id, len(codes), known, float(model.log_count[codes].sum()), float(steps), list(rare.items())))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_tokens", "known", "log_counts", "steps", "rare"])
-
-    measured = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        measure, "doc_id long, n_tokens long, known long, log_counts double, steps double, rare map<binary, long>"
-    )
-    # Stored with a number per row, so that rows with equal ids stay apart.
-    rows = stored(measured.withColumn("row", F.monotonically_increasing_id()), "measured")
-    times = rows.select("row", F.explode("rare").alias("word", "times"))
-    looked_up = (
-        times.join(counts, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log_counts"),
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known"),
-        )
-    )
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    return rows.join(looked_up, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * unigram).alias("base_score"),
-        (log_counts + F.col("steps")).alias("score"),
+            if not batch.num_rows:
+                continue
+            tokens = Tokens.read(batch, model.class_of, model.ending_class)
+            count = np.concatenate([model.count, tokens.count])[tokens.codes]
+            log_count = np.log10(count + 0.5)
+            steps = model.log_next[tokens.before(), tokens.of] - model.log_size[tokens.of]
+            sums = [np.add.reduceat(x, tokens.first) for x in (np.ones_like(count), (count > 0).astype(np.int64), log_count - unigram, log_count + steps)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    coded = encode(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), model.frequent)
+    return look_up(coded, rare).select("doc_id", "codes", "endings", "found").mapInArrow(
+        measure, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
 
 
@@ -298,8 +421,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 1
-    model, counts = train(docs.where(~held_out).select("text"))
-    return score(docs, model, counts).select(
+    model, rare = train(docs.where(~held_out).select("text"))
+    return score(docs, model, rare).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
