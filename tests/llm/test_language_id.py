@@ -69,4 +69,10 @@ def test_no_labels_and_empty_tables(spark):
     assert lid.train(docs) is None
     assert lid.with_language(docs, None).first().language.lang == "und"
     assert lid.with_language(docs.limit(0), None).count() == 0
-    assert lid.in_known_language(docs).count() == 0
+
+
+def test_unlabelled_documents_stay_if_they_hold_a_letter(spark):
+    texts = ["text", "12 é", None, "", "12 _ ?!"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in lid.in_known_language(docs).collect()) == [0, 1]
+    assert lid.in_known_language(docs.limit(0)).count() == 0

@@ -241,7 +241,11 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language the network can determine, with their columns unchanged.
 
     It learns from the ``lang`` of the documents themselves. Texts that are
-    null or hold no letter go; if no document names a language, so do all.
+    null or hold no letter go, also if no document names a language.
     """
-    named = with_language(docs, train(docs), out_col="_language")
+    model = train(docs)
+    if model is None:
+        lettered = F.udf(lambda text: bool(text and _LETTER.search(text)), "boolean")
+        return docs.where(lettered("text"))
+    named = with_language(docs, model, out_col="_language")
     return named.where(F.col("_language.lang") != UNDETERMINED).select(*[F.col(f"`{c}`") for c in docs.columns])
