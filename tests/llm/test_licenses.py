@@ -1,5 +1,7 @@
+from importlib import resources
+
 from tidemark.llm import licenses
-from tidemark.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, MIT
+from tidemark.llm.license_texts import BSD_CONDITIONS, BSD_DISCLAIMER, KNOWN_LICENSES, MIT
 
 SCHEMA = "id long, text string, license_id string"
 
@@ -28,6 +30,15 @@ def test_copies_of_a_licence_share_a_digest(spark):
     assert "copyright notice" in licenses.canonical("The work.\nCopyright notices stay.\nCopyright notice")
 
 
+def test_long_licences_and_other_bullets():
+    known = {licenses.digest(text): license_id for text, license_id in KNOWN_LICENSES.items()}
+    for file in (resources.files("tidemark.llm") / "whole_licenses").iterdir():
+        assert known[licenses.digest(file.read_text(encoding="utf-8").upper())] == file.name.removesuffix(".txt")
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(known.values())
+    starred = (BSD_CONDITIONS + BSD_DISCLAIMER).replace("1. ", "* ").replace("2. ", "* ")
+    assert known[licenses.digest(starred)] == "BSD-2-Clause"
+
+
 def test_documents_and_the_notices_in_them(spark, scratch):
     rows = [(1, "Text.\nReleased under the MIT License.\nMore.\nreleased under the mit licence"), (2, MIT), (3, None), (4, "none")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")

@@ -1,4 +1,7 @@
-"""Texts of common short licences and of notices that name a licence."""
+"""Texts of common licences and of notices that name a licence."""
+
+import re
+from importlib import resources
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -73,6 +76,26 @@ software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301")
+OLD_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307"
+
+
+def whole_licenses() -> dict[str, str]:
+    """The texts in ``whole_licenses``, whose files are named by licence id.
+
+    Copies often leave out the advice after the terms, or give the former
+    address of the Free Software Foundation.
+    """
+    found = {}
+    for file in (resources.files("tidemark.llm") / "whole_licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        for copy in (text, _ADDRESS.sub(OLD_ADDRESS, text)):
+            terms, end, _ = copy.partition(END_OF_TERMS)
+            found |= dict.fromkeys((copy, terms, terms + end), file.name.removesuffix(".txt"))
+    return found
+
+
 # Text, with or without its title, to SPDX licence id.
 KNOWN_LICENSES = {
     MIT: "MIT",
@@ -97,4 +120,5 @@ KNOWN_LICENSES = {
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    **whole_licenses(),
 }

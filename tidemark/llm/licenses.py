@@ -45,15 +45,16 @@ _COPYRIGHT_LINE = re.compile(
     r"|^\W*all rights reserved\W*$",
     re.MULTILINE,
 )
+_LIST_NUMBER = re.compile(r"^[^\S\n]*\(?\d{1,2}[.)](?=\s)", re.MULTILINE)
 _WORD = re.compile(r"\w+")
 
 
 def canonical(text: str | None) -> str:
-    """Lower-cased words in standard spelling, without punctuation and copyright lines."""
+    """Lower-cased words in standard spelling, without punctuation, copyright lines and list numbers at line starts."""
     lowered = (text or "").lower().replace("sub-licen", "sublicen")
     if "copyright" in lowered or "(c)" in lowered or "©" in lowered or "all rights reserved" in lowered:
         lowered = _COPYRIGHT_LINE.sub("", lowered)
-    words = _WORD.findall(lowered)
+    words = _WORD.findall(_LIST_NUMBER.sub("", lowered))
     return " ".join([SPELLINGS.get(word, word) for word in words])
 
 
@@ -77,7 +78,8 @@ def scan(texts: DataFrame, id_col: str, text_col: str, known: Mapping[str, str]
         for batch in batches:
             yield batch.map(digest)
 
-    pairs = {digest(text): license_id for text, license_id in known.items()}
+    # A copy on a single line keeps its list numbers.
+    pairs = {digest(copy): license_id for text, license_id in known.items() for copy in (text, " ".join(text.split()))}
     pairs.pop(None, None)
     table_of_known = texts.sparkSession.createDataFrame(sorted(pairs.items()), "digest string, license_id string")
     found = texts.select(F.col(id_col).alias("id"), digests(F.col(text_col)).alias("digest"))
