@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidemark.llm import language_model as lm
 
-SCHEMA = "doc_id long, text string, score string"
+SCHEMA = "doc_id long, text string, learn boolean, score string"
 
 
 def made_up_texts(n=300):
@@ -35,38 +37,67 @@ def test_exchange_only_raises_the_likelihood_and_finds_classes():
     assert len(set(zip(kinds, found))) == 3
 
 
+def tokens(text):
+    return [w.encode() for w in (text or "").lower().split()] + [lm.END]
+
+
+def scored(spark, learned, tested):
+    """The scores of ``tested`` by a model learned from ``learned``, in order."""
+    rows = [(i, t, i >= len(tested), "clash") for i, t in enumerate([*tested, *learned])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = lm.score_documents(docs, F.col("learn")).where("held_out").collect()
+    return sorted(found, key=lambda r: r.doc_id)
+
+
 @pytest.mark.parametrize("frequent", [1 << 17, 10])
-def test_base_scores_match_the_formula(spark, monkeypatch, frequent):
+def test_scores_match_counts_in_plain_python(spark, monkeypatch, frequent):
     monkeypatch.setattr(lm, "FREQUENT", frequent)
     monkeypatch.setattr(lm, "HELD_WORDS", 50)
-    texts = made_up_texts()
+    monkeypatch.setattr(lm, "TEXTS_AT_ONCE", 7)
+    texts = [*made_up_texts(), None]
     tested = texts[:20] + ["Ka1 KA1 \t unseen words", None, "", "ka1 " * 30000, texts[0]]
-    model, counts = lm.train(spark.createDataFrame([(t,) for t in texts + [None]], "text string"))
-    docs = spark.createDataFrame([(i % 24, t, "clash") for i, t in enumerate(tested)], SCHEMA)
-    got = sorted((tuple(r) for r in lm.score(docs, model, counts).collect()), key=lambda r: (r[0], r[1]))
-
-    tokens = lambda t: (t or "").lower().split() + ["</end>"]
-    seen = Counter(w for t in texts + [None] for w in tokens(t))
-    total, distinct = seen.total(), len(seen)
+    learned = spark.createDataFrame([(t,) for t in texts], "text string")
+    vocabulary = lm.Vocabulary.of(learned)
+    model, rare = lm.train(lm.encode(learned, vocabulary), vocabulary)
+    coded = lm.encode(spark.createDataFrame(list(enumerate(tested)), "doc_id long, text string"), vocabulary)
+    got = sorted(lm.score(coded, model, rare).collect(), key=lambda r: r.doc_id)
+
+    # Every word's class, and its class for the word after it.
+    count = Counter(w for t in texts for w in tokens(t))
+    rarer = {bytes(r.word): r["class"] for r in rare.collect()}
+    place = {w: i for i, w in enumerate(vocabulary.words)}
+    assert set(count) == set(place) | set(rarer) and not set(place) & set(rarer)
+    of_ending = lambda w: int(model.unit_class[lm.ending(w)])
+    of = lambda w: int(model.class_of[place[w]]) if w in place else rarer.get(w, of_ending(w))
+    as_history = lambda w: int(model.label[place[w]]) if w in place else of_ending(w)
+    total, distinct = count.total(), len(count)
     assert (model.tokens, model.distinct) == (total, distinct)
-    want = []
-    for i, text in enumerate(tested):
-        words = tokens(text)
-        base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
-        want.append((i % 24, len(words), sum(seen[w] > 0 for w in words), base))
-    want.sort(key=lambda r: (r[0], r[1]))
-    assert [r[:3] for r in got] == [r[:3] for r in want]
-    assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
+    steps, size, kinds, after = Counter(), Counter(), Counter(of(w) for w in count), Counter()
+    for text in texts:
+        last = 0
+        for w in tokens(text):
+            steps[last, of(w)] += 1
+            after[last] += 1
+            size[of(w)] += 1
+            last = as_history(w)
+    for row, text in zip(got, tested):
+        words, base, score, last = tokens(text), 0.0, 0.0, 0
+        for w in words:
+            c = of(w)
+            base += math.log10((count[w] + 0.5) / (total + 0.5 * (distinct + 1)))
+            score += math.log10((steps[last, c] + 0.5) / (after[last] + 0.5 * lm.CLASSES))
+            score += math.log10((count[w] + 0.5) / (size[c] + 0.5 * (kinds[c] + 1)))
+            last = as_history(w)
+        assert (row.n_tokens, row.n_known) == (len(words), sum(w in count for w in words))
+        assert row.base_score == pytest.approx(base)
+        assert row.score == pytest.approx(score)
 
 
 def test_classes_beat_single_words_on_held_out_text(spark):
     texts = made_up_texts(400)
-    model, counts = lm.train(spark.createDataFrame([(t,) for t in texts[:300]], "text string"))
-    docs = spark.createDataFrame(list(enumerate(texts[300:])), "doc_id long, text string")
-    rows = lm.score(docs, model, counts).collect()
+    rows = scored(spark, texts[:300], texts[300:])
     assert sum(r.score for r in rows) > 0.9 * sum(r.base_score for r in rows)
-    # Words of a class share its probability: what they get sums to one at most.
-    assert 10 ** model.log_next.max() <= 1 and all(r.score < 0 for r in rows)
+    assert all(r.score < 0 for r in rows)
 
 
 @pytest.mark.parametrize("frequent", [1 << 17, 700])
@@ -77,18 +108,34 @@ def test_rarer_words_get_a_class_by_their_neighbours(spark, monkeypatch, frequen
     texts = [" ".join(f"f{i}" for i in range(700))] * 20
     texts += [f"{a} {a}{i}xx {b}" for a, b in sides for i in range(100)] * 5
     texts += [f"{a} {a}q{i} {b}" for a, b in sides for i in range(5)] * 300
-    model, counts = lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     tested = [f"{a} {word}{i}xx {b}" for a, b in sides for word in ("ka", "mo") for i in range(100)]
-    docs = spark.createDataFrame(list(enumerate(tested)), "doc_id long, text string")
-    found = [r.score for r in lm.score(docs, model, counts).orderBy("doc_id").collect()]
+    found = [r.score for r in scored(spark, texts, tested)]
     ka_ka, ka_mo, mo_ka, mo_mo = (sum(found[k : k + 100]) / 100 for k in range(0, 400, 100))
     assert ka_ka + mo_mo > ka_mo + mo_ka + 1
 
 
+def test_rounds_only_raise_the_likelihood():
+    draw = np.random.default_rng(3)
+    around = draw.poisson(draw.gamma(0.3, 5, (4000, 2 * lm.CLASSES))).astype(float)
+    of, reached = np.append(0, 1 + np.arange(3999) % (lm.CLASSES - 1)), []
+    for _ in range(6):
+        sides = lm.add_up(around, of)
+        reached.append((sides * lm.fit(sides)).sum())
+        of = np.append(0, lm.best_classes(around[1:], lm.fit(sides)))
+    assert all(b > a for a, b in zip(reached, reached[1:]))
+
+
+def test_held_out_texts_change_no_other_score(spark):
+    texts = made_up_texts(120)
+    first = scored(spark, texts[20:], texts[:20])
+    second = scored(spark, texts[20:], ["other words", *texts[1:20]])
+    assert [r.score for r in first[1:]] == pytest.approx([r.score for r in second[1:]])
+
+
 def test_no_training_text(spark):
-    empty = spark.createDataFrame([], "text string")
-    model, counts = lm.train(empty)
-    docs = spark.createDataFrame([(1, "a b", "")], SCHEMA)
-    row = lm.score(docs, model, counts).first()
-    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
-    assert lm.score(docs.limit(0), model, counts).count() == 0
+    row = scored(spark, [], ["a b"])[0]
+    assert (row.n_tokens, row.n_known, row.base_score, row.train_tokens) == (3, 0, 0.0, 0)
+    docs = spark.createDataFrame([], SCHEMA)
+    assert lm.score_documents(docs, F.col("learn")).count() == 0
+    unknown = spark.createDataFrame([(None, "a", None, "")], SCHEMA)
+    assert lm.score_documents(unknown, F.col("learn")).first().held_out is None

@@ -2,16 +2,23 @@
 
 Every word belongs to one class. The model gives a word the probability of its
 class after the class before it, times the word's share of its class. Classes
-come from exchange clustering: words are moved between classes as long as that
-raises the likelihood of the corpus. The most frequent words are clustered
-first, one move at a time, together with units that all other words share by
-their endings. Every other word of the corpus then leaves its unit for the
-class that fits its own neighbours best. Words that training never saw stay in
-the classes of their endings.
-
-All counts cover the whole training corpus. The counts and classes of frequent
-words travel with the model; those of the others, whose number grows with the
-corpus, stay in a table that the documents' rarer words are joined with.
+come from exchange clustering, which moves words between classes as long as
+that raises the likelihood of the corpus, in two steps:
+
+* The most frequent words, and units that all others share by their endings,
+  are moved one at a time until none can gain.
+* Then every word of the corpus moves to the class whose neighbours are most
+  like its own, all at once. While neighbours count with their old classes,
+  moves don't disturb one another, and rounds go on until the gain is
+  negligible. Then neighbours count with their new classes, and it starts again,
+  until that gains next to nothing either.
+
+To its neighbours, a rarer word always has the class of its ending.
+
+All counts cover the whole training corpus. Documents are split into words once,
+for training and scoring. The counts and classes of frequent words travel with
+the model; those of the others, whose number grows with the corpus, stay in a
+table that the documents' rarer words are joined with.
 """
 
 from __future__ import annotations
@@ -25,19 +32,20 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import ascii_words, fold, stored, table
 
 END = b""  # the token that closes every text; no word is empty
-FREQUENT = 1 << 17  # words whose counts and classes travel with the model
+FREQUENT = 1 << 16  # words whose counts and classes travel with the model
 OWN_UNITS = 600  # the most frequent words, each a unit of its own
 ENDINGS = 200  # units of all other words, by their last two bytes
+UNITS = OWN_UNITS + ENDINGS
 CLASSES = 48
-PASSES = 8
-WORD_PASSES = 2  # times that every word outside the own units may move
-BLOCK = 1024  # words moved at once
+NEGLIGIBLE = 1e-4  # relative gain in likelihood below which words stop moving
+BLOCK = 1024  # frequent words whose counts are added up together
+TEXTS_AT_ONCE = 256
 HELD_WORDS = 400_000  # distinct words a task counts before it hands them on
 
 
@@ -65,113 +73,146 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-UNITS = OWN_UNITS + ENDINGS
-
-
 def ending(word: bytes) -> int:
     """The unit that a word without its own shares with others."""
     return OWN_UNITS + zlib.crc32(word[-2:]) % ENDINGS
 
 
-def encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """``row, doc_id, codes, rare, endings`` of every row of ``docs``, which has an id and a text.
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """The end token, then at most ``FREQUENT`` words that all occur more often than any other, most frequent first.
 
-    A frequent word's code is its place in ``frequent``, where the end token is
-    first. Other words are listed once a text in ``rare``, with their units in
-    ``endings``; their codes go on from the frequent ones by their place there.
-    Every text ends with the end token. ``row`` tells rows with equal ids apart.
+    Words are cut off at a level of frequency, so that only those chosen leave the executors.
     """
+    level = F.floor(8 * F.log2("n"))
+    least = None
+    chosen = 0
+    for found, words in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        chosen += words
+        if chosen > FREQUENT:
+            break
+        least = found
+    wanted = F.col("word") == END
+    top = counts.where(wanted if least is None else wanted | (level >= least)).toPandas()
+    top["word"] = top["word"].map(bytes)
+    top["other"] = top["word"] != END
+    return top.sort_values(["other", "n", "word"], ascending=[True, False, True])
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {word: code for code, word in enumerate(frequent)}
-        for batch in batches:
-            codes, rares, endings = [], [], []
-            for text in batch.column(1).to_pylist():
-                words = ascii_words(text)
-                words.append(END)
-                line = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
-                rare: dict[bytes, int] = {}
-                for i in np.flatnonzero(line < 0).tolist():
-                    line[i] = len(frequent) + rare.setdefault(words[i], len(rare))
-                codes.append(line)
-                rares.append(list(rare))
-                endings.append([ending(word) for word in rare])
-            columns = [pa.array(codes, pa.list_(pa.int32())), pa.array(rares, pa.list_(pa.binary())), pa.array(endings, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "codes", "rare", "endings"])
-
-    coded = docs.mapInArrow(code, "doc_id long, codes array<int>, rare array<binary>, endings array<int>")
-    return stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded")
 
+@dataclass
+class Vocabulary:
+    """The frequent words, the end token first. A token's code is its word's place, or for rarer words the
+    number of frequent words plus the place of their unit among the endings."""
 
-def look_up(coded: DataFrame, words: DataFrame | None) -> DataFrame:
-    """``coded`` with the places, counts and classes of those rare words that ``words`` has."""
-    if words is None:
-        return coded.withColumn("found", F.lit(None).cast("array<struct<place: int, n: bigint, class: int>>"))
-    each = coded.select("row", F.posexplode("rare").alias("place", "word"))
-    found = each.join(words, "word").groupBy("row").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
-    return coded.join(found, "row", "left")
+    words: list[bytes]
+    count: np.ndarray  # by frequent word
 
+    @classmethod
+    def of(cls, texts: DataFrame) -> Vocabulary:
+        """Count the only column of ``texts``."""
+        top = _most_frequent(stored(count_words(texts), "word-counts"))
+        return cls(top["word"].tolist() or [END], top["n"].to_numpy(np.int64) if len(top) else np.zeros(1, np.int64))
 
-@dataclass
-class Tokens:
-    """All tokens of a batch of encoded texts, one text after the other."""
+    def units(self) -> np.ndarray:
+        """The unit of every code."""
+        own = [code if code < OWN_UNITS else ending(word) for code, word in enumerate(self.words)]
+        return np.array([*own, *range(OWN_UNITS, UNITS)], np.int64)
 
-    first: np.ndarray  # by text: its first token
-    codes: np.ndarray  # by token; rare words go on from the frequent ones through the whole batch
-    of: np.ndarray  # by token: its class
-    count: np.ndarray  # by rare word: how often training saw it
 
-    @classmethod
-    def read(cls, batch: pa.RecordBatch, class_of: np.ndarray, ending_class: np.ndarray) -> Tokens:
-        """``class_of`` has the classes of frequent words, ``ending_class`` those of all units."""
-        codes, endings, found = (batch.column(name) for name in ("codes", "endings", "found"))
-        length = codes.value_lengths().to_numpy(zero_copy_only=False)
-        rare = endings.value_lengths().to_numpy(zero_copy_only=False)
-        before = np.cumsum(rare) - rare
-        flat = codes.flatten().to_numpy().astype(np.int64)
-        flat += np.where(flat >= len(class_of), np.repeat(before, length), 0)
-        rare_class = ending_class[endings.flatten().to_numpy()]
-        count = np.zeros(len(rare_class), np.int64)
-        seen = found.flatten()
-        if len(seen):
-            at = np.repeat(before, found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            place, n, of = (x.to_numpy() for x in seen.flatten())
-            count[at + place] = n
-            rare_class[at + place] = of
-        return cls(np.cumsum(length) - length, flat, np.concatenate([class_of, rare_class])[flat], count)
-
-    def before(self) -> np.ndarray:
-        """The class before every token. Texts end with class 0, and so begin after it."""
-        return np.concatenate([[0], self.of[:-1]])
-
-
-def count_pairs(coded: DataFrame, class_of: np.ndarray, ending_class: np.ndarray, kinds: int) -> np.ndarray:
-    """How often each class follows each other class; texts begin and end with class 0."""
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` with its text, the last column, split into words.
+
+    Adds ``row``, which tells rows with equal ids apart; ``codes`` of all tokens,
+    the end token last; and ``rare``, the words that aren't frequent in order,
+    each with its own unit and the codes of the tokens before and after it.
+    """
+    words = vocabulary.words
+    others = docs.columns[:-1]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {word: code for code, word in enumerate(words)}
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                tokens, ends = [], [0]
+                for text in batch.column(len(others)).to_pylist():
+                    tokens += ascii_words(text)
+                    tokens.append(END)
+                    ends.append(len(tokens))
+                codes = np.fromiter(map(known.get, tokens, repeat(-1)), np.int32, len(tokens))
+                places = np.flatnonzero(codes < 0)
+                rare = [tokens[i] for i in places.tolist()]
+                own = np.fromiter(map(ending, rare), np.int32, len(rare))
+                codes[places] = len(words) + own - OWN_UNITS
+                # Every text ends with the end token, so the first word of the next one follows it too.
+                sides = [pa.array(np.concatenate([[0], codes])[places].astype(np.int32)), pa.array(codes[places + 1])]
+                entries = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(own), *sides], ["word", "unit", "before", "after"])
+                ends = np.array(ends, np.int32)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(codes)),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(places, ends).astype(np.int32)), entries),
+                ]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], [*others, "codes", "rare"])
+
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields[:-1]]
+    rare_type = "array<struct<word: binary, unit: int, before: int, after: int>>"
+    coded = docs.mapInArrow(split, ", ".join([*kept, "codes array<int>", f"rare {rare_type}"]))
+    return stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded")
+
+
+def _added(coded: DataFrame, cells: int, cell_of) -> Iterator[tuple[int, np.ndarray]]:
+    """How often each of ``cells`` numbers comes up, over all tokens, in blocks.
+
+    ``cell_of`` turns the codes of many texts into numbers; negative ones are
+    left out. A task adds up its own texts first.
+    """
+    size = BLOCK * CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(kinds * kinds, np.int64)
+        sums = np.zeros(cells, np.int64)
         for batch in batches:
-            tokens = Tokens.read(batch, class_of, ending_class)
-            np.add.at(pairs, tokens.before() * kinds + tokens.of, 1)
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+            found = cell_of(batch.column(0).flatten().to_numpy())
+            sums += np.bincount(found[found >= 0], minlength=cells)
+        blocks, data = [], []
+        for start in range(0, cells, size):
+            part = sums[start : start + size]
+            seen = np.flatnonzero(part)
+            if len(seen):
+                blocks.append(start // size)
+                data.append(seen.astype("<i4").tobytes() + part[seen].astype("<i8").tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, data in zip(*(column.to_pylist() for column in batch.columns)):
+                n = len(data) // 12
+                part = sums.setdefault(block, np.zeros(size, np.int64))
+                part[np.frombuffer(data, "<i4", n)] += np.frombuffer(data, "<i8", n, 4 * n)
+        data = [zlib.compress(part.astype("<i8").tobytes(), 1) for part in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
+
+    kind = "block int, data binary"
+    for block, data in coded.select("codes").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).collect():
+        yield block * size, np.frombuffer(zlib.decompress(data), "<i8")
 
-    read = coded.select("codes", "endings", "found")
-    counted = read.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(kinds * kinds)
-    pairs[counted["pair"].to_numpy(np.int64)] = counted["n"].to_numpy(np.float64)
-    return pairs.reshape(kinds, kinds)
+
+def count_cells(coded: DataFrame, rows: int, columns: int, cell_of) -> np.ndarray:
+    """The counts of ``_added`` as a table."""
+    cells = np.zeros(rows * columns)
+    for start, part in _added(coded, rows * columns, cell_of):
+        cells[start : start + len(part)] = part[: len(cells) - start]
+    return cells.reshape(rows, columns)
 
 
 def _times_log(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
+def cluster(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """The class of every unit, by exchange clustering. Unit 0 keeps class 0 to itself.
 
     Units start in classes by frequency, round robin. Each in turn then moves
-    to the class where the likelihood of all pairs is highest.
+    to the class where the likelihood of all pairs is highest, until none does.
     """
     totals = pairs.sum(axis=1)
     order = [u for u in np.argsort(-totals, kind="stable") if u]
@@ -180,8 +221,9 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     member = np.eye(classes)[of]
     between = member.T @ pairs @ member
     size = np.bincount(of, totals, classes)
-    for _ in range(passes):
-        moved = 0
+    moved = True
+    while moved:
+        moved = False
         for u in order:
             if not totals[u]:
                 continue
@@ -209,225 +251,251 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
             if gain[new] <= gain[old] + 1e-6:
                 new = old
             of[u] = new
-            moved += new != old
+            moved |= new != old
             between[new] += after
             between[:, new] += before
             between[new, new] += own
             size[new] += totals[u]
-        if not moved:
-            break
     return of
 
 
-def best_classes(around: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
-    """The class of every word at which the likelihood is highest while all others stay.
+def fit(sides: np.ndarray) -> np.ndarray:
+    """How well each class goes with each neighbour: logs of the neighbours' shares in it, for both sides.
 
-    ``around`` has a row per word: how often each class comes before it, then
-    how often each comes after it. ``old`` are the present classes, ``between``
-    the counts of all pairs of classes. A word's pairs with its old and its new
-    class are taken one by one, as if they didn't share a cell of ``between``.
+    ``sides`` has a row for every class before a word, then one for every class after it.
     """
-    classes = len(between)
-    cells = np.concatenate([between, between.T])  # by neighbour's class and side: counts with every class
-    word, side = np.nonzero(around)
-    n = around[word, side]
-    kinds, kind = np.unique(n * len(cells) + side, return_inverse=True)
-    more, at = np.divmod(kinds, len(cells))
-    joins = _times_log(cells[at] + more[:, None]) - _times_log(cells[at])
-    starts = np.flatnonzero(np.diff(word, prepend=-1))
-    gain = np.add.reduceat(joins[kind], starts)
-    present = cells[side, old[word]]
-    gain[np.arange(len(old)), old] = np.add.reduceat(_times_log(present) - _times_log(present - n), starts)
-    size = between.sum(axis=1)
-    total = around[:, classes:].sum(axis=1)
-    grown = _times_log(size + total[:, None]) - _times_log(size)
-    grown[np.arange(len(old)), old] = _times_log(size[old]) - _times_log(size[old] - total)
-    gain -= 2 * grown
-    new = 1 + gain[:, 1:].argmax(axis=1)
-    rows = np.arange(len(old))
-    return np.where(gain[rows, new] > gain[rows, old] + 1e-6, new, old)
-
-
-def move_words(coded: DataFrame, class_of: np.ndarray, ending_class: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, DataFrame]:
-    """Move every word without an own unit to its best class.
-
-    Returns the classes of the frequent words and the table ``word, n, class``
-    of all others. Neighbours count with the classes they have in ``coded``.
+    smoothed = sides.reshape(2, CLASSES, CLASSES) + 0.5
+    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).reshape(2 * CLASSES, CLASSES)
+
+
+def best_classes(around: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The class that fits every row of neighbours best; class 0 is the end token's."""
+    return 1 + (around @ weights[:, 1:]).argmax(axis=1)
+
+
+def add_up(around: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The neighbours of all words of each class, (neighbour, class)."""
+    return np.stack([np.bincount(of, column, CLASSES) for column in around.T])
+
+
+def likelihood(pairs: np.ndarray) -> float:
+    """The part of the log-likelihood that depends on the classes, from the counts of (class before, class)."""
+    return float(_times_log(pairs).sum() - _times_log(pairs.sum(axis=0)).sum() - _times_log(pairs.sum(axis=1)).sum())
+
+
+def negligible(gain: float, reached: float) -> bool:
+    return not gain > NEGLIGIBLE * abs(reached)
+
+
+def settle(around: np.ndarray, of: np.ndarray, move_others=None) -> tuple[np.ndarray, np.ndarray]:
+    """Move words with the neighbours ``around`` between classes until that gains next to nothing.
+
+    Other words can take part: ``move_others`` moves them by the weights it is
+    given and adds up their neighbours. Returns the classes and the weights that
+    led to them.
     """
-    frequent, sides = len(class_of), 2 * CLASSES
+    sides, reached = add_up(around, of), -np.inf
+    while True:
+        weights = fit(sides)
+        of = np.append(0, best_classes(around[1:], weights))
+        sides = add_up(around, of) + (move_others(weights) if move_others else 0)
+        last, reached = reached, float((sides * fit(sides)).sum())
+        if negligible(reached - last, reached):
+            return of, weights
+
+
+def rare_tokens(coded: DataFrame, label: np.ndarray) -> DataFrame:
+    """``row, word, unit, before, after`` of every occurrence of a rarer word, with its neighbours' classes."""
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("rare")
+            word, unit, *sides = lists.flatten().flatten()
+            row = np.repeat(batch.column("row").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False))
+            before, after = (pa.array(label[side.to_numpy()].astype(np.int16)) for side in sides)
+            yield pa.RecordBatch.from_arrays([pa.array(row), word, unit, before, after], ["row", "word", "unit", "before", "after"])
+
+    return coded.select("row", "rare").mapInArrow(flat, "row long, word binary, unit int, before short, after short")
+
+
+def _moved(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The neighbours of all words of a batch (before * CLASSES + after), how many pairs each has, and its best class."""
+    lists = batch.column("around")
+    pairs, n = lists.flatten().to_numpy().astype(np.int64), lists.value_lengths().to_numpy(zero_copy_only=False)
+    both = (weights[:CLASSES, None, 1:] + weights[None, CLASSES:, 1:]).reshape(CLASSES * CLASSES, -1)
+    return pairs, n, 1 + np.add.reduceat(both[pairs], np.cumsum(n) - n, axis=0).argmax(axis=1)
+
+
+def move_rare(contexts: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of all rarer words in their best classes, and how many words each class gets."""
+    cells = 2 * CLASSES * CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.int32()]
-        names = ["block", "counts", "word", "around"]
-        sums = np.zeros(frequent * sides, np.int32)
+        sums = np.zeros(cells + CLASSES, np.int64)
         for batch in batches:
-            tokens = Tokens.read(batch, class_of, ending_class)
-            before, after = tokens.before(), np.append(tokens.of[1:], 0)
-            own = np.flatnonzero((tokens.codes >= OWN_UNITS) & (tokens.codes < frequent))
-            np.add.at(sums, tokens.codes[own] * sides + before[own], np.int32(1))
-            np.add.at(sums, tokens.codes[own] * sides + CLASSES + after[own], np.int32(1))
-            rare = np.flatnonzero(tokens.codes >= frequent)
-            words = batch.column("rare").flatten().take(pa.array(tokens.codes[rare] - frequent))
-            around = (before[rare] * CLASSES + after[rare]) * CLASSES + tokens.of[rare]
-            none = [pa.nulls(len(rare), kind) for kind in kinds[:2]]
-            yield pa.RecordBatch.from_arrays([*none, words, pa.array(around, pa.int32())], names)
-        blocks = []
-        for start in range(0, len(sums), BLOCK * sides):
-            part = sums[start : start + BLOCK * sides]
-            seen = np.flatnonzero(part)
-            if len(seen):
-                blocks.append((start // (BLOCK * sides), np.stack([seen.astype(np.int32), part[seen]]).tobytes(), None, None))
-        columns = list(zip(*blocks)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            if batch.num_rows:
+                pairs, n, of = _moved(batch, weights)
+                before, after = np.divmod(pairs, CLASSES)
+                each = np.repeat(of, n)
+                found = [before * CLASSES + each, (CLASSES + after) * CLASSES + each, cells + of]
+                sums += np.bincount(np.concatenate(found), minlength=len(sums))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["cell", "n"])
 
-    def move_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+    sums = np.zeros(cells + CLASSES)
+    for cell, n in contexts.select("around").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        sums[cell] = n
+    return sums[:cells].reshape(2 * CLASSES, CLASSES), sums[cells:]
+
+
+def rare_classes(contexts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``word, n, class`` of every word that isn't frequent."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen, n = np.frombuffer(counts, np.int32).reshape(2, -1)
-                sums.setdefault(block, np.zeros(BLOCK * sides, np.int64))[seen] += n
-        for block, around in sums.items():
-            around = around.reshape(BLOCK, sides)
-            present = np.flatnonzero(around.any(axis=1))
-            codes = block * BLOCK + present
-            new = best_classes(around[present], class_of[codes], between)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(new, pa.int32())], ["code", "class"])
-
-    def move_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, BLOCK):
-                batch = whole.slice(start, BLOCK)
-                n = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-                pair, old = np.divmod(batch.column(1).flatten().to_numpy().astype(np.int64), CLASSES)
-                before, after = np.divmod(pair, CLASSES)
-                row = np.repeat(np.arange(len(n)) * sides, n)
-                around = np.bincount(np.concatenate([row + before, row + CLASSES + after]), minlength=len(n) * sides)
-                new = best_classes(around.reshape(-1, sides), old[np.cumsum(n) - n], between)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(new, pa.int32())], ["word", "n", "class"])
-
-    read = coded.select("codes", "rare", "endings", "found")
-    neighbours = stored(read.mapInArrow(count, "block int, counts binary, word binary, around int"), "neighbours")
-    blocks = neighbours.where("block is not null").select("block", "counts").repartition("block")
-    moved = blocks.mapInArrow(move_frequent, "code long, class int").toPandas()
-    class_of = class_of.copy()
-    class_of[moved["code"].to_numpy(np.int64)] = moved["class"].to_numpy(np.int64)
-    rare = neighbours.where("word is not null").groupBy("word").agg(F.collect_list("around").alias("around"))
-    return class_of, stored(rare.mapInArrow(move_rare, "word binary, n long, class int"), "rare-words")
+            if batch.num_rows:
+                _, n, of = _moved(batch, weights)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n, pa.int64()), pa.array(of, pa.int32())], ["word", "n", "class"])
+
+    return contexts.mapInArrow(place, "word binary, n long, class int")
 
 
 @dataclass
 class ClassModel:
     """What scoring needs besides the counts and classes of rarer words."""
 
-    frequent: list[bytes]
-    count: np.ndarray  # by frequent word
+    vocabulary: Vocabulary
     class_of: np.ndarray  # by frequent word
-    ending_class: np.ndarray  # by unit
+    label: np.ndarray  # by code: the class that a token is to its neighbours
+    unit_class: np.ndarray  # by unit: the class of words that training never saw
     log_next: np.ndarray  # log10 probability of a class after a class
     log_size: np.ndarray  # by class: log10 of the count all its words share
     tokens: int
     distinct: int
 
 
-def _most_frequent(counts: DataFrame) -> pd.DataFrame:
-    """The end token, then at most ``FREQUENT`` words that all occur more often than any other, most frequent first.
+def train(coded: DataFrame, vocabulary: Vocabulary) -> tuple[ClassModel, DataFrame]:
+    """Learn from encoded texts; returns the model and the table ``word, n, class`` of rarer words."""
+    units, frequent = vocabulary.units(), len(vocabulary.words)
+    # The text before a batch ended with the end token, whose code, unit and class are 0.
+    previous = lambda codes: np.concatenate([[0], codes[:-1]])
+    pairs = count_cells(coded, UNITS, UNITS, lambda codes: units[previous(codes)] * UNITS + units[codes])
+    unit_class = cluster(pairs)
 
-    Words are cut off at a level of frequency, so that only those chosen leave the executors.
-    """
-    level = F.floor(8 * F.log2("n"))
-    least = None
-    chosen = 0
-    for found, words in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        chosen += words
-        if chosen > FREQUENT:
-            break
-        least = found
-    wanted = F.col("word") == END
-    top = counts.where(wanted if least is None else wanted | (level >= least)).toPandas()
-    top["word"] = top["word"].map(bytes)
-    top["other"] = top["word"] != END
-    return top.sort_values(["other", "n", "word"], ascending=[True, False, True])
+    def neighbours(label: np.ndarray) -> np.ndarray:
+        """How often each class comes before and after every frequent word."""
 
+        def cells(codes: np.ndarray) -> np.ndarray:
+            own = np.flatnonzero(codes < frequent)
+            of = label[codes]
+            before, after = np.concatenate([[0], of])[own], np.append(of[1:], 0)[own]
+            return np.concatenate([row := codes[own] * np.int64(2 * CLASSES), row + CLASSES]) + np.concatenate([before, after])
 
-def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Count and cluster the only column of ``texts``; returns the model and the table ``word, n, class`` of rarer words."""
-    top = _most_frequent(stored(count_words(texts), "word-counts"))
-    words = top["word"].tolist() or [END]
-    count = top["n"].to_numpy(np.int64) if len(top) else np.zeros(1, np.int64)
-    coded = encode(texts.select(F.lit(0).cast("long").alias("doc_id"), F.col(texts.columns[0]).alias("text")), words)
-    unit = np.array([code if code < OWN_UNITS else ending(word) for code, word in enumerate(words)], np.int64)
-    placed = look_up(coded, None)
-    pairs = count_pairs(placed, unit, np.arange(UNITS), UNITS)
-    ending_class = cluster(pairs)
-    class_of = ending_class[unit]
-    member = np.eye(CLASSES)[ending_class]
-    between = member.T @ pairs @ member
-    for _ in range(WORD_PASSES):
-        class_of, rare = move_words(placed, class_of, ending_class, between)
-        placed = stored(look_up(coded, rare), "placed")
-        between = count_pairs(placed, class_of, ending_class, CLASSES)
-
-    sizes = np.stack([np.bincount(class_of, count, CLASSES), np.bincount(class_of, count > 0, CLASSES)])
-    for k, n, distinct in rare.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
-        sizes[:, k] += n, distinct
-    between += 0.5
+        return count_cells(coded, frequent, 2 * CLASSES, cells)
+
+    label, reached = unit_class[units], -np.inf  # by code: its class to its neighbours
+    around = neighbours(label)
+    while True:
+        found = likelihood(add_up(around[:, :CLASSES], label[:frequent]))
+        if negligible(found - reached, found):
+            break
+        reached, label = found, np.append(settle(around, label[:frequent])[0], unit_class[OWN_UNITS:])
+        around = neighbours(label)
+
+    pair = (F.col("before") * F.lit(CLASSES).cast("short") + F.col("after")).cast("short")
+    contexts = stored(rare_tokens(coded, label).groupBy("word").agg(F.collect_list(pair).alias("around")), "contexts")
+    class_of, weights = settle(around, label[:frequent], lambda weights: move_rare(contexts, weights)[0])
+    rare, words = move_rare(contexts, weights)
+    table = (add_up(around, class_of) + rare)[:CLASSES]
+    distinct = words + np.bincount(class_of, vocabulary.count > 0, CLASSES)
+    size = table.sum(axis=0)
+    smoothed = table + 0.5
     model = ClassModel(
-        words,
-        count,
+        vocabulary,
         class_of,
-        ending_class,
-        np.log10(between / between.sum(axis=1, keepdims=True)),
-        np.log10(sizes[0] + 0.5 * (sizes[1] + 1)),
-        int(sizes[0].sum()),
-        int(sizes[1].sum()),
+        label,
+        unit_class,
+        np.log10(smoothed / smoothed.sum(axis=1, keepdims=True)),
+        np.log10(size + 0.5 * (distinct + 1)),
+        int(size.sum()),
+        int(distinct.sum()),
     )
-    return model, rare
+    return model, rare_classes(contexts, weights)
 
 
-def score(docs: DataFrame, model: ClassModel, rare: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10 probabilities of whole texts, one row per input row.
+def score(coded: DataFrame, model: ClassModel, rare: DataFrame) -> DataFrame:
+    """Log10 probabilities of encoded texts, one row per text.
 
-    Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
-    that training saw), ``base_score`` (of a smoothed unigram model) and
-    ``score`` (of the class model), both sums over the tokens. Null and empty
-    texts consist of the end token. Other columns are not read.
+    Keeps the columns that came with the texts and adds ``n_tokens`` (words and
+    the end), ``n_known`` (tokens that training saw), ``base_score`` (of a
+    smoothed unigram model) and ``score`` (of the class model), both sums over
+    the tokens. Null and empty texts consist of the end token.
 
-    ``rare`` is the table of rarer words that belongs to the model.
+    ``rare`` is the table of rarer words that belongs to the model. Words that
+    training never saw have the class of their ending.
     """
     unigram = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
+    class_before = model.label
+    log_count = np.log10(model.vocabulary.count + 0.5)
+    emitted = log_count - model.log_size[model.class_of]
+    # Rarer words add nothing here, their part is joined below.
+    known = np.append(model.vocabulary.count > 0, np.zeros(ENDINGS)).astype(np.int64)
+    base = np.append(log_count - unigram, np.zeros(ENDINGS))
+    steps = np.zeros((CLASSES, len(known)))
+    steps[:, : len(emitted)] = model.log_next[:, model.class_of] + emitted
+    own = [c for c in coded.columns if c not in ("codes", "rare")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            tokens = Tokens.read(batch, model.class_of, model.ending_class)
-            count = np.concatenate([model.count, tokens.count])[tokens.codes]
-            log_count = np.log10(count + 0.5)
-            steps = model.log_next[tokens.before(), tokens.of] - model.log_size[tokens.of]
-            sums = [np.add.reduceat(x, tokens.first) for x in (np.ones_like(count), (count > 0).astype(np.int64), log_count - unigram, log_count + steps)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    coded = encode(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), model.frequent)
-    return look_up(coded, rare).select("doc_id", "codes", "endings", "found").mapInArrow(
-        measure, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+            codes, n = batch.column("codes").flatten().to_numpy(), batch.column("codes").value_lengths().to_numpy(zero_copy_only=False)
+            before = np.concatenate([[0], class_before[codes[:-1]]])
+            found = [np.add.reduceat(x, np.cumsum(n) - n) for x in (known[codes], base[codes], steps[before, codes])]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in own), pa.array(n, pa.int64()), *map(pa.array, found)], [*own, "n_tokens", "known", "base", "steps"]
+            )
+
+    kept = ", ".join(f"{c} {coded.schema[c].dataType.simpleString()}" for c in own)
+    frequent = coded.select(*own, "codes").mapInArrow(measure, f"{kept}, n_tokens long, known long, base double, steps double")
+
+    at = lambda values, place: F.element_at(F.lit(np.asarray(values).tolist()), (place + 1).cast("int"))
+    each = rare_tokens(coded, class_before).join(rare, "word", "left")
+    n, of = F.coalesce("n", F.lit(0)), F.coalesce("class", at(model.unit_class, F.col("unit")))
+    looked_up = each.select("row", n.alias("n"), of.alias("class"), "before")
+    log_n = F.log10(F.col("n") + 0.5)
+    step = at(model.log_next.ravel(), F.col("before").cast("int") * CLASSES + F.col("class")) - at(model.log_size, F.col("class"))
+    rest = looked_up.groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("more_known"), F.sum(log_n - unigram).alias("more_base"), F.sum(log_n + step).alias("more_steps")
+    )
+    total = lambda a, b, name: (F.col(a) + F.coalesce(b, F.lit(0))).alias(name)
+    return frequent.join(rest, "row", "left").select(
+        *[c for c in own if c != "row"],
+        "n_tokens",
+        total("known", "more_known", "n_known"),
+        total("base", "more_base", "base_score"),
+        total("steps", "more_steps", "score"),
     )
 
 
-def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of all ``documents`` by a model learned from four fifths of them.
+def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Scores of all texts by a model learned from those for which ``learn_from`` is true.
 
-    ``held_out`` marks the documents that training never saw, ``train_tokens``
-    is the number of tokens it saw.
+    Returns one row per input row: ``doc_id``, ``held_out`` (not learned from),
+    ``train_tokens`` (how many tokens the model learned from) and the columns
+    that ``score`` adds. Rows with equal ids are scored one by one. Rows for
+    which ``learn_from`` is null are not learned from, and their ``held_out`` is
+    null. Other columns are not read.
     """
+    read = docs.select(F.col(id_col).alias("doc_id"), (~learn_from).alias("held_out"), F.col(text_col).alias("text"))
+    vocabulary = Vocabulary.of(read.where("not held_out").select("text"))
+    coded = encode(read, vocabulary)
+    model, rare = train(coded.where("not held_out"), vocabulary)
+    return score(coded, model, rare).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all ``documents`` by a model learned from four fifths of them."""
     docs = table(spark, folder, "documents")
-    held_out = fold(F.col("doc_id"), 5) == 1
-    model, rare = train(docs.where(~held_out).select("text"))
-    return score(docs, model, rare).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+    return score_documents(docs, fold(F.col("doc_id"), 5) != 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
