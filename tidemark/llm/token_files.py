@@ -17,11 +17,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
+import unicodedata
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -42,62 +45,113 @@ LEVEL = 3
 DICTIONARY_BYTES = 64 << 10
 TRAINING_DOCS = 2000
 TRAINING_CHARS = 4000
-# Distinct words an encoder remembers before it starts over.
-KNOWN_WORDS = 1 << 19
+# Distinct pieces and words an encoder remembers each before it forgets most of them.
+REMEMBERED = 1 << 19
+# Characters below this one are cut into pieces here. Their kinds are the same in all versions of Unicode.
+PLAIN_BELOW = 0x250
 READ_BYTES = 8 << 20
-# How byte-level vocabularies spell a space.
-SPACE = "\u0120"
+
+
+def _piece_pattern() -> re.Pattern:
+    """How byte-level tokenizers cut a text before they merge bytes: endings after an apostrophe, and runs of
+    letters, numbers, other characters or white space. One space before a run belongs to it."""
+    kinds: dict[str, str] = {"L": "", "N": ""}
+    for c in map(chr, range(PLAIN_BELOW)):
+        kind = unicodedata.category(c)[0]
+        kinds[kind] = kinds.get(kind, "") + c
+    letters, numbers = re.escape(kinds["L"]), re.escape(kinds["N"])
+    space = "\\t-\\r \\x85\\xa0"
+    runs = "|".join(f" ?[{run}]+" for run in (letters, numbers, f"^{space}{letters}{numbers}"))
+    return re.compile(f"'(?:s|t|re|ve|m|ll|d)|{runs}|[{space}]+(?![^{space}])|[{space}]+")
+
+
+class _Remembered(dict):
+    """Results of a function by its argument, each computed when it is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        found = self[text] = self.find(text)
+        return found
+
+    def forget(self, most: int) -> None:
+        """Keep a quarter once there are more than ``most``: common ones come up early, so the first are worth keeping."""
+        if len(self) > most:
+            for text in list(islice(self, most // 4, None)):
+                del self[text]
+
+
+class _OddSpace(Exception):
+    """A space that doesn't stand between two words."""
 
 
 class Encoder:
     """Whole texts to token ids, with the ids of words remembered.
 
-    Byte-level tokenizers split a text before every single space that stands
-    between two words, so a text's ids are those of its words in a row. Texts
-    with other white space, and other kinds of tokenizers, go through the
-    tokenizer whole. New words of a text go through it together, since a call
-    costs more than a word.
+    Byte-level tokenizers merge bytes within pieces of a text only, so a text's
+    ids are those of its pieces in a row, and each piece goes to the tokenizer's
+    model once. A single space begins a piece, so the ids of what stands between
+    two of them are remembered too. Texts that hold a special token or characters
+    beyond Latin script go through the tokenizer whole, as do all texts of other
+    kinds of tokenizers.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = id_bytes(self.tokenizer)
         self.dtype = np.dtype(f"<u{self.width}")
-        kind = type(self.tokenizer.pre_tokenizer).__name__
-        self.by_word = kind == "ByteLevel" and self.tokenizer.normalizer is None
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
-
-    def _learn(self, words: list[str]) -> bool:
-        """Remember the ids of words that follow a space; false if they can't be encoded on their own."""
-        if not all(words) or any(word[0].isspace() or word[-1].isspace() for word in words):
-            return False
-        ids = self._whole(" " + " ".join(words))
-        starts = np.flatnonzero(self.begins[ids])
-        if len(starts) != len(words) or starts[0]:
-            return False
-        data, edges = ids.tobytes(), [*(starts * self.width).tolist(), len(ids) * self.width]
-        self.known.update((word, data[start:end]) for word, start, end in zip(words, edges, edges[1:]))
-        return True
+        before = self.tokenizer.pre_tokenizer
+        byte_level = type(before).__name__ == "ByteLevel" and before.use_regex and not before.add_prefix_space
+        self.by_piece = byte_level and self.tokenizer.normalizer is None
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = re.compile("|".join([f"[^\\x00-{chr(PLAIN_BELOW - 1)}]", *special])).search
+        self.cut = _piece_pattern().findall
+        if self.by_piece:  # how the tokenizer spells every byte of the plain characters
+            plain = map(chr, range(PLAIN_BELOW))
+            self.spelling = {byte: letter for c in plain for byte, letter in zip(c.encode(), before.pre_tokenize_str(c)[0][0])}
+        self.model = self.tokenizer.model
+        most = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.numbers = [number.to_bytes(self.width, "little") for number in range(most + 1)]
+        self.pieces = _Remembered(self._piece)
+        self.words = _Remembered(self._word)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            spelled = piece.replace(" ", self.spelling[32])  # all others are spelled as they are
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self.spelling)
+        return b"".join([self.numbers[token.id] for token in self.model.tokenize(spelled)])
+
+    def _word(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._piece(" " + word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _OddSpace
+        return self._pieces(" " + word)
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian numbers of ``width`` bytes."""
         if not text:
             return b""
-        if not self.by_word:
-            return self._whole(text).tobytes()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if not self.by_piece or self.unusual(text):
+            return self._whole(text)
+        self.pieces.forget(REMEMBERED)
+        self.words.forget(REMEMBERED)
         first, *rest = text.split(" ")
-        new = list(set(rest).difference(self.known))
-        if first[-1:].isspace() or (new and not self._learn(new)):
-            return self._whole(text).tobytes()
-        return self._whole(first).tobytes() + b"".join(map(self.known.__getitem__, rest))
+        if not first[-1:].isspace():
+            try:
+                return self._pieces(first) + b"".join(map(self.words.__getitem__, rest))
+            except _OddSpace:
+                pass
+        return self._pieces(text)
 
     def ids(self, text: str | None) -> list[int]:
         """The ids of a text as a list."""
@@ -171,11 +225,10 @@ class Shard:
 
     def find(self, doc_id: int) -> np.ndarray:
         """Token ids of the first document with this id."""
-        nameless = int(np.count_nonzero(~self.has_id))  # null ids sort first
-        position = nameless + int(np.searchsorted(self.ids[nameless:], doc_id))
-        if position == len(self) or self.ids[position] != doc_id:
+        places = np.flatnonzero(self.has_id & (self.ids == doc_id))
+        if not len(places):
             raise KeyError(doc_id)
-        return self[position]
+        return self[int(places[0])]
 
     def __iter__(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """All documents in order, read in long runs."""
@@ -197,13 +250,13 @@ def train_dictionary(docs: DataFrame, text_col: str, tokenizer_json: str) -> byt
     """A Zstandard dictionary for id arrays, trained on about ``TRAINING_DOCS``
     texts of at most ``TRAINING_CHARS`` characters; empty if there are too few.
 
-    The texts are chosen by a hash, so what reaches Spark's driver doesn't grow
-    with the table.
+    The texts are chosen by a hash and each is used once, so what reaches Spark's
+    driver doesn't grow with the table.
     """
     short = docs.select(F.col(text_col).alias("text")).where(F.length("text").between(1, TRAINING_CHARS))
     one_in = max(1, short.count() // TRAINING_DOCS)
     chosen = short.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    samples = [encoder(tokenizer_json).encode(text) for text in sorted(r.text for r in chosen.collect())]
+    samples = [encoder(tokenizer_json).encode(text) for text in sorted(r.text for r in chosen.distinct().collect())]
     try:
         # Segments of 256 bytes that start with 8 common ones; left open, the library tries many such pairs.
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8) if len(samples) >= 100 else None
@@ -219,16 +272,20 @@ def write_tokens(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep_order: bool = False,
 ) -> DataFrame:
     """Encode every text, followed by ``end_id``, and write the shards in ascending order of ids.
 
+    With ``keep_order`` each partition is written as it comes instead, so rows
+    that were shuffled before stay shuffled, and no documents are moved.
+
     Returns the list of shards: ``shard`` (its position), ``uri``, ``n_docs``,
     ``n_tokens`` and ``start``, the number of tokens in all shards before it.
     A retried task writes a new file, and the list names only the files of
     tasks that succeeded.
 
-    Rows with a null id come first, rows with equal ids are ordered by text,
-    and null texts are encoded as empty ones. Other columns are not read.
+    Rows with a null id come first, rows with equal ids are ordered by a hash of
+    the text, and null texts are encoded as empty ones. Other columns are not read.
     """
     dictionary = train_dictionary(docs, text_col, tokenizer_json)
     width = id_bytes(Tokenizer.from_str(tokenizer_json))
@@ -249,11 +306,12 @@ def write_tokens(
         n_docs, n_tokens = write_shard(uri, rows, width, dictionary)
         yield pa.RecordBatch.from_pydict({"shard": [shard], "uri": [uri], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    ordered = (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange("id")
-        .sortWithinPartitions("id", "text")
-    )
+    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    if not keep_order:
+        # The last column deals the rows of a document that is repeated very often to several tasks.
+        order = {"content": F.xxhash64("text"), "copy": F.monotonically_increasing_id()}
+        ordered = ordered.withColumns(order).repartitionByRange("id", *order).sortWithinPartitions("id", *order)
+        ordered = ordered.select("id", "text")
     shards = stored(ordered.mapInArrow(write, "shard long, uri string, n_docs long, n_tokens long"), "shards")
     # One row per file, so a window over all of them is small.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -289,17 +347,20 @@ def read_tokens(shards: DataFrame, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenized(docs: DataFrame, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:
+def tokenized(
+    docs: DataFrame, tokenizer: str | None = None, folder: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write the token ids of ``docs`` to files and return what they hold per document.
 
     ``tokenizer`` is the path of a tokenizer file that Spark's driver can open,
     by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR`` names.
     ``folder`` must be open to all executors; the default is a new one under
-    the checkpoint folder.
+    the checkpoint folder. ``keep_order`` is that of ``write_tokens``.
     """
     folder = folder or scratch_path(docs.sparkSession, "tokens")
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return read_tokens(write_tokens(docs, folder, file.read(), end_id=0), folder)
+        shards = write_tokens(docs, folder, file.read(), end_id=0, keep_order=keep_order)
+    return read_tokens(shards, folder)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
