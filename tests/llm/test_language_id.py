@@ -76,3 +76,7 @@ def test_unlabelled_documents_stay_if_they_hold_a_letter(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in lid.in_known_language(docs).collect()) == [0, 1]
     assert lid.in_known_language(docs.limit(0)).count() == 0
+
+
+def test_marks_that_count_as_numbers_are_no_letters():
+    assert not any(map(lid.has_letter, [None, "", "½ ² ٣ _ 12", "。"])) and lid.has_letter("1a") and lid.has_letter("ª")

@@ -54,3 +54,29 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(docs, {"other": 1}).count() == 0
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"a": -1})
+
+
+def test_copies_are_the_inverted_distribution(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1500, "a").otherwise("b").alias("source"))
+    rates = {"a": 1000 / 1500, "b": 60000 / 500}
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 60}, total=61000, seed=9)
+    got = {r.doc_id: (r.n, r.top) for r in mixed.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("copy").alias("top")).collect()}
+    draws = {name: math.ceil(rate / mixing.LARGEST_MEAN) for name, rate in rates.items()}
+    uniforms = F.array(*[mixing.uniform(9, F.col("doc_id"), F.lit(i)) for i in range(1, max(draws.values()) + 1)])
+    for doc_id, source, drawn in docs.select("doc_id", "source", uniforms).collect():
+        mean, want = rates[source] / draws[source], 0
+        for u in drawn[: draws[source]]:
+            term = up_to = math.exp(-mean)
+            k = 0
+            while up_to <= u:
+                k += 1
+                term *= mean / k
+                up_to += term
+            want += k
+        assert got.get(doc_id, (0, 0)) == (want, want)
+
+
+def test_one_document_can_fill_half_of_the_mixture(spark):
+    docs = spark.range(100001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, "tiny").otherwise("large").alias("source"))
+    counts = {r[0]: r[1] for r in mixing.mix_sources(docs).groupBy("source").count().collect()}
+    assert counts["tiny"] == pytest.approx(50000, abs=1500) and counts["large"] == pytest.approx(50000, abs=1500)

@@ -86,3 +86,12 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = simhash.near_duplicates(docs).orderBy(F.col("doc_id").desc_nulls_last(), F.col("component_id").desc_nulls_last())
     assert [(r.doc_id, r.component_id) for r in rows.collect()] == [(7, 7), (7, 7), (None, 7), (None, None)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unique_texts_stay_whatever_their_ids(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(3, text, "a"), (7, "unique words here", "b"), (7, text, "c"), (None, text, "d"), (None, "no id", "e"), (8, "twice", "f"), (8, "twice", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, content string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text[:6]) for r in kept.collect()) == [("3", text[:6]), ("7", "unique"), ("8", "twice"), ("None", "no id")]

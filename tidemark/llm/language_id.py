@@ -10,7 +10,6 @@ at once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +27,15 @@ HIDDEN = 8
 BLOCK = 2048  # segments computed at once
 # Labelled documents that training uses: about this many of each language.
 DOCS_PER_LANGUAGE = 400
+# Documents of at least this many bytes in which no language reaches this mean probability are in none.
+LONG, LEAST_SCORE = 200, 0.4
 STEPS = 300
 BATCH = 256
 _ONE_HOT = np.eye(256, dtype=np.float32)
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def segments(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +202,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 def identify(texts: pd.Series, model: Network | None) -> pd.DataFrame:
     """``lang, score`` of a batch of texts."""
     lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    lettered = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+    lettered = [i for i, t in enumerate(texts) if has_letter(t)]
     if lettered and model:
         found = model.documents([texts.iloc[i] for i in lettered])
         lang[lettered] = np.array(model.languages, object)[found.argmax(axis=1)]
@@ -241,11 +245,16 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose language the network can determine, with their columns unchanged.
 
     It learns from the ``lang`` of the documents themselves. Texts that are
-    null or hold no letter go, also if no document names a language.
+    null or hold no letter go, also if no document names a language, and so do
+    texts that are long enough to tell and yet no language is likely for.
     """
     model = train(docs)
     if model is None:
-        lettered = F.udf(lambda text: bool(text and _LETTER.search(text)), "boolean")
+        lettered = F.udf(lambda text: has_letter(text), "boolean")
         return docs.where(lettered("text"))
-    named = with_language(docs, model, out_col="_language")
-    return named.where(F.col("_language.lang") != UNDETERMINED).select(*[F.col(f"`{c}`") for c in docs.columns])
+    answer = "language"
+    while answer in map(str.lower, docs.columns):
+        answer += "_"
+    named = with_language(docs, model, out_col=answer)
+    told = (F.octet_length("text") < LONG) | (F.col(answer)["score"] >= LEAST_SCORE)
+    return named.where((F.col(answer)["lang"] != UNDETERMINED) & told).drop(answer)

@@ -4,7 +4,9 @@ Every source has a repetition rate: the copies of its documents that the
 mixture should hold on average. A document's number of copies is drawn from a
 Poisson distribution with that mean, by inverting the distribution at a uniform
 number hashed from the document's id and a seed. The draw needs no state, so it
-comes out the same in every run, on any partitioning and after a lost task.
+comes out the same in every run, on any partitioning and after a lost task. A
+large count is the sum of several smaller ones, since sums of Poisson counts are
+Poisson counts again.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored, table
 
 _UNIFORM_BITS = 52
+LARGEST_MEAN = 16  # of a single draw
+COPIES_AT_ONCE = 1000  # copies of one document that one task makes
 
 
 def uniform(seed: int, *key: Column) -> Column:
@@ -44,6 +48,17 @@ def poisson_distribution(rate: Column) -> Column:
     )
 
 
+def poisson_count(seed: int, key: Column, draws: Column, up_to: Column) -> Column:
+    """The sum of ``draws`` Poisson counts with the distribution ``up_to``, which depends on the seed and the key only."""
+
+    def count(i: Column | int) -> Column:
+        drawn = F.transform(F.array(uniform(seed, key, i)), lambda u: F.size(F.filter(up_to, lambda p: p <= u)))
+        return drawn[0].cast("int")
+
+    many = F.aggregate(F.sequence(F.lit(1), draws), F.lit(0), lambda total, i: total + count(i))
+    return F.when(draws == 1, count(F.lit(1))).otherwise(many)
+
+
 def repetition_rates(
     docs: DataFrame, source_col: str, weights: Mapping[str, float] | None, total: int | None
 ) -> DataFrame:
@@ -91,17 +106,21 @@ def mix_sources(
     Texts of any length, null or empty, are copied as they are.
     """
     rates = repetition_rates(docs, source_col, weights, total).where("rate > 0")
-    distributions = rates.select(F.col("source").alias("of"), poisson_distribution(F.col("rate")).alias("up_to"))
+    draws = F.ceil(F.col("rate") / LARGEST_MEAN).cast("int")
+    distributions = rates.select(
+        F.col("source").alias("of"), draws.alias("draws"), poisson_distribution(F.col("rate") / draws).alias("up_to")
+    )
     row = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
-    draw = uniform(seed, F.col("id"))
-    copies = F.size(F.filter("up_to", lambda p: p <= F.col("draw")))
     drawn = (
         row.join(distributions, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("draw", draw)
-        .select("row", "id", copies.alias("copies"))
+        .select("row", "id", poisson_count(seed, F.col("id"), F.col("draws"), F.col("up_to")).alias("copies"))
         .where("copies > 0")
-        .select("row", "id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .select("row", "id", "copies", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_AT_ONCE))).alias("first"))
     )
+    if not rates.where(F.col("rate") > COPIES_AT_ONCE / 2).isEmpty():
+        drawn = drawn.repartition("id", "first")  # so that no task makes all copies of a document
+    last = F.least(F.col("first") + (COPIES_AT_ONCE - 1), F.col("copies"))
+    drawn = drawn.select("row", "id", F.explode(F.sequence("first", last)).alias("copy"))
     kept = [c for c in docs.columns if c.lower() != copy_col.lower()]
     place = F.xxhash64(F.lit(seed), F.lit("place"), F.col("id"), F.col("copy"))
     return (

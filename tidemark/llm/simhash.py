@@ -46,8 +46,8 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * set_in > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """``doc_id, fp`` of every row; ``fp`` holds the 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, *others: str) -> DataFrame:
+    """``doc_id, fp`` of every row, and other columns; ``fp`` holds the 64 bits as a signed long."""
 
     @F.pandas_udf(LongType())
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             values = np.fromiter((simhash(t, shingle_words) for t in texts), np.uint64, len(texts))
             yield pd.Series(values.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col)).alias("fp"))
+    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col)).alias("fp"), *others)
 
 
 def _signed(bits: int) -> int:
@@ -92,7 +92,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """
     parts = (max_bits + 2) // 2
     fp = F.col("fp")
-    indexed = distinct.select(fp, F.explode(_signatures(fp, parts)).alias("signature"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each fingerprint becomes many rows, so a few bytes are worth several tasks.
+    indexed = distinct.repartition(tasks, "fp").select(fp, F.explode(_signatures(fp, parts)).alias("signature"))
     sharing = F.count("*").over(Window.partitionBy("signature"))
     shared = stored(indexed.withColumn("sharing", sharing).where("sharing > 1"), "signatures")
     few = shared.where(F.col("sharing") <= CROWDED).select(fp, F.xxhash64("signature").alias("bucket"))
@@ -108,6 +110,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return pairs.where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
+def fingerprint_classes(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fp, component`` of fingerprints without repeats: those that links connect share a component."""
+    reached = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(reached, "fp", "left").select("fp", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -129,10 +137,7 @@ def near_duplicates(
     """
     printed = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     groups = printed.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    reached = connected_components(fingerprint_links(groups.select("fp"), max_bits))
-    classes = groups.join(reached.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
+    classes = groups.join(fingerprint_classes(groups.select("fp"), max_bits), "fp")
     named = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(named, "component").select("fp", "component_id")
     return printed.join(classes, "fp").select(
@@ -148,13 +153,25 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Only the ids of the documents that go take part in the join with the texts.
-    Of rows with equal ids one stays. Rows with a null id can't be told apart
-    from one another and all stay.
+    Rows are told apart by their id and a hash of their text, so different texts
+    with one id are decided each on its own, and of rows that are equal in both
+    one stays. Null ids come after all others. Only ids and hashes take part in
+    the join with the texts.
     """
-    groups = stored(near_duplicates(docs).select("doc_id", "component_id"), "groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    content = F.xxhash64("text")
+    rows = docs.select("doc_id", "text", content.alias("content"))
+    printed = stored(fingerprints(rows, "doc_id", "text", 3, "content"), "fingerprints")
+    classes = fingerprint_classes(printed.select("fp").distinct(), 2)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+    grouped = printed.join(classes, "fp").groupBy("component", "doc_id", "content").agg(F.count("*").alias("n"))
+    first = grouped.groupBy("component").agg(F.min(rank).alias("first"))
+    marked = stored(grouped.join(first, "component").select("doc_id", "content", "n", (rank == F.col("first")).alias("stays")), "marked")
+    gone = marked.where("not stays").select(F.col("doc_id").alias("gone_id"), F.col("content").alias("gone_content"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (content == F.col("gone_content"))
+    kept = docs.join(stored(gone, "gone"), same, "left_anti")
+    if marked.where("stays and n > 1").isEmpty():
         return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    number = "content"
+    while number in kept.columns:
+        number += "_"
+    return kept.withColumn(number, content).dropDuplicates(["doc_id", number]).drop(number)
