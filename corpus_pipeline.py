@@ -29,12 +29,15 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that every source has the same expected number of them."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    return mixing.mix_sources(docs, copy_col=number).drop(number)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token ids and return the position, length and checksum of each document."""
-    return token_files.tokenized(docs)
+    """Write the token ids in the order of the mixture; returns the position, length and checksum of each document."""
+    return token_files.tokenized(docs, keep_order=True)
 
 
 STAGES = [
