@@ -23,9 +23,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tidemark import streaming
-from tidemark.plans import dashboard, ingest, lake_reports, loads, star_reports
+from tidemark.plans import dashboard, ingest, lake_reports, loads, people, star_reports
 
-MODULES = [dashboard, ingest, lake_reports, loads, star_reports]
+MODULES = [dashboard, ingest, lake_reports, loads, people, star_reports]
 STREAMS = [
     streaming.activity_stream,
     streaming.hourly_type_counts_stream,

@@ -16,7 +16,7 @@ UTC = dt.timezone.utc
 ARCHIVE_KEY_FORMAT = "yyyy-MM-dd-H"
 ARCHIVE_FILE_PATTERN = r"(\d{4}-\d{2}-\d{2}-\d{1,2})\.json(?:\.gz)?"
 # Accepted event-time text: ISO-8601 date and time, optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
