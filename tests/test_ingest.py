@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import EVENTS, landing_lines, line
+from tidemark.functions import event_id
 from tidemark.operators import ingest
 from tidemark.operators.ingest import flat_landed
 from tidemark.plans.ingest import (
     BadArchiveError,
+    MissingArchiveError,
     ingest_lines,
     landing_ingest,
     quarantine_lines,
@@ -114,6 +116,26 @@ def test_hourly_run_replaces_counts_and_is_idempotent(spark, scratch):
     assert dict(again.collect()) == {"a/x": 1, "b/y": 1, "c/z": 2, "old/repo": 7}
 
 
+def test_hourly_run_without_its_file_changes_nothing(spark, scratch):
+    store = StarTable(spark, f"{scratch}/stars")
+    args = (f"{scratch}/lake", f"{scratch}/counts", f"{scratch}/staging", store)
+    run_hourly_star_ingest(landing_lines(spark), dt.datetime(2025, 3, 24, 9), *args)
+    others = landing_lines(spark).where(~F.col("file_name").contains("-9."))
+    with pytest.raises(MissingArchiveError):
+        run_hourly_star_ingest(others, dt.datetime(2025, 3, 24, 9), *args)
+    assert read_lake(spark, f"{scratch}/lake").count() == 5 and store.version() == 1
+    blank = spark.createDataFrame([("2025-03-24-9.json.gz", " ")], "file_name string, line string")
+    run_hourly_star_ingest(blank, dt.datetime(2025, 3, 24, 9), *args)
+    assert read_lake(spark, f"{scratch}/lake").count() == 0
+
+
+def test_a_time_or_id_that_ends_in_a_line_break_is_refused(spark):
+    text = line(EVENTS[0]).replace("09:00:00Z", "09:00:00Z\\n")
+    assert reasons(spark, text) == ["bad_created_at"]
+    ids = spark.createDataFrame([("123\n",), ("123",)], "id string")
+    assert [r[0] for r in ids.select(event_id("id")).collect()] == [None, 123]
+
+
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
 
 

@@ -28,6 +28,10 @@ class BadArchiveError(ValueError):
     """An archive file holds a line that is not one JSON object."""
 
 
+class MissingArchiveError(LookupError):
+    """No landed line names the hour of a run."""
+
+
 def ingest_lines(lines: DataFrame, lake_path: str, rejected_path: str, partitions: int | None = None) -> DataFrame:
     """Parse landed lines into the lake; a file with a bad line is rejected whole.
 
@@ -85,25 +89,29 @@ def run_hourly_star_ingest(
 
     The hour's file is the landed file named ``YYYY-MM-DD-H.json.gz``, bare or
     at the end of a path (both tests are pushed into the scan). One aggregate over the parsed hour
-    decides the run: it fails before writing anything when a non-blank line is
-    not one JSON object, or a star has a null repo name. A creation time that is
+    decides the run: it fails before writing anything when the hour has no file, a
+    non-blank line is not one JSON object, or a star has a null repo name. A creation time that is
     not ISO text with a zone becomes null in the lake. Counts replace earlier values, so running the same hour twice gives the same
     table. ``current`` is the star table before the run (default: the store's).
     """
     h = as_instant(hour)
     file_name = f"{h:%Y-%m-%d}-{h.hour}.json.gz"
     named = (F.col("file_name") == F.lit(file_name)) | F.col("file_name").endswith(F.lit("/" + file_name))
-    parsed = ingest.parse_lines(spread(lines.where(named), partitions)).where(~F.col("blank"))
+    landed_lines = ingest.parse_lines(spread(lines.where(named), partitions))
     star = F.col("event.type") == F.lit(stars.STAR_TYPE)
-    verdict = parsed.agg(
-        F.count(F.lit(1)).alias("lines"),
+    verdict = landed_lines.agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(~F.col("blank")).alias("lines"),
         F.count_if(F.col("reason") == F.lit(ingest.MALFORMED_JSON)).alias("malformed"),
         F.count_if(star & F.col("event.repo.name").isNull()).alias("null_names"),
     ).first()
+    if not verdict["landed"]:
+        raise MissingArchiveError(f"archive file {file_name} has not landed")
     if verdict["malformed"]:
         raise BadArchiveError(f"archive file {file_name} has a line that is not one JSON object")
     if verdict["null_names"]:
         raise StarTableError(f"archive file {file_name} has a star with a null repo name")
+    parsed = landed_lines.where(~F.col("blank"))
     rows = ingest.lake_rows(parsed)
     write_lake(rows, lake_path)
     if not verdict["lines"]:
@@ -201,7 +209,7 @@ FROM landing_lines
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The good landed lines (with every field they carry) and the lake's rows
+    """The good landed lines (with every known field) and the lake's rows
     as one nested table: fields are matched by name, duplicates kept, and a
     field one side lacks is null."""
     parsed = ingest.parse_lines(landing(spark, folder))
