@@ -23,9 +23,19 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tidemark import streaming
-from tidemark.plans import dashboard, ingest, lake_reports, loads, people, star_reports
+from tidemark.plans import (
+    catch_up,
+    dashboard,
+    full_schema,
+    ingest,
+    lake_reports,
+    loads,
+    people,
+    star_reports,
+    warehouse,
+)
 
-MODULES = [dashboard, ingest, lake_reports, loads, people, star_reports]
+MODULES = [catch_up, dashboard, full_schema, ingest, lake_reports, loads, people, star_reports, warehouse]
 STREAMS = [
     streaming.activity_stream,
     streaming.hourly_type_counts_stream,
