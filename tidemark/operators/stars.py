@@ -146,6 +146,26 @@ def backfill_change_summary(target: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def star_count_audit(lake: DataFrame, batches: DataFrame) -> DataFrame:
+    """Hourly counts that differ between the lake and what was published from it.
+
+    The published count of an hour and name is that of the latest load (ties:
+    largest). ``problem`` is ``lost`` if only the lake has stars, ``invented`` if
+    only the published counts have, else ``wrong``. Null names are ignored.
+    """
+    counted = watch_counts(lake).where("name is not null").withColumnRenamed("watch_count", "lake_count")
+    published = (
+        batches.where("name is not null")
+        .groupBy("archive_hour", "name")
+        .agg(F.max(F.struct("loaded_at", "watch_count"))["watch_count"].alias("published_count"))
+    )
+    problem = (
+        F.when(F.col("published_count").isNull(), "lost").when(F.col("lake_count").isNull(), "invented").otherwise("wrong")
+    )
+    both = counted.join(published, ["archive_hour", "name"], "full_outer")
+    return both.where(~F.col("lake_count").eqNullSafe(F.col("published_count"))).withColumn("problem", problem)
+
+
 def staging_key_problems(batches: DataFrame) -> DataFrame:
     """Staged (load, name) pairs that would break the merge: a null name, or a
     name with two or more different counts in one load."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import DEFAULT_LINK_LABEL, DEFAULT_SITE_ROOT
 from tidemark.operators import stars
-from tidemark.plans.common import batches, star_table
+from tidemark.plans.common import batches, lake, star_table
 
 LEADERBOARD_SIZE = 1000
 HEAD_SIZE = 10
@@ -163,3 +163,22 @@ SELECT loaded_at, name,
 FROM star_batches GROUP BY loaded_at, name
 HAVING name IS NULL OR count(DISTINCT watch_count) > 1
 """
+
+
+def star_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Published hourly star counts that were lost, invented or wrong against the lake."""
+    return stars.star_count_audit(lake(spark, folder), batches(spark, folder))
+
+
+STAR_COUNT_AUDIT_SQL = """
+WITH l AS (
+  SELECT archive_hour, repo.name AS name, count(*) AS lake_count FROM event_lake
+  WHERE type = 'WatchEvent' AND repo.name IS NOT NULL GROUP BY archive_hour, repo.name
+), p AS (
+  SELECT archive_hour, name, watch_count AS published_count FROM star_batches WHERE name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY archive_hour, name ORDER BY loaded_at DESC, watch_count DESC) = 1
+)
+SELECT archive_hour, name, lake_count, published_count,
+       CASE WHEN published_count IS NULL THEN 'lost' WHEN lake_count IS NULL THEN 'invented' ELSE 'wrong' END AS problem
+FROM l FULL JOIN p USING (archive_hour, name) WHERE lake_count IS DISTINCT FROM published_count
+"""
