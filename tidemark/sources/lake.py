@@ -98,10 +98,10 @@ def _files_of_hours(
         return set()
     wanted = hour_texts(df) if hours is None else hours
     rows = stored.where(F.date_format("archive_hour", HOUR_FORMAT).isin(wanted))
-    return {r.file for r in rows.select(_file_path().alias("file")).distinct().collect()}
+    return {r.file for r in rows.select(file_path().alias("file")).distinct().collect()}
 
 
-def _file_path() -> Column:
+def file_path() -> Column:
     """The path of a scanned row's file as other readers name it; the scan encodes it once more."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
@@ -176,9 +176,9 @@ def tolerant_scan(spark: SparkSession, path: str, schema: StructType | None = No
     rows = reader.parquet(path)
     # Counting rows alone reads footers; a hash over all columns decodes them, as
     # long as the result is asked for.
-    promised = rows.groupBy(_file_path().alias("path")).agg(F.count("*").alias("promised"))
+    promised = rows.groupBy(file_path().alias("path")).agg(F.count("*").alias("promised"))
     every = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
-    decoded = rows.select(_file_path().alias("path"), every.alias("hash")).groupBy("path").agg(
+    decoded = rows.select(file_path().alias("path"), every.alias("hash")).groupBy("path").agg(
         F.count("hash").alias("decoded"), F.bit_xor("hash").alias("content")
     )
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
@@ -188,7 +188,7 @@ def tolerant_scan(spark: SparkSession, path: str, schema: StructType | None = No
     suspects = counted.select("path", F.col("promised").isNull().alias("rowless")).collect()
     damaged = [r.path for r in suspects if not r.rowless] + _without_footer(spark, [r.path for r in suspects if r.rowless])
     if damaged:
-        rows = rows.where(~_file_path().isin(damaged))
+        rows = rows.where(~file_path().isin(damaged))
     return rows, spark.createDataFrame([(p.rpartition("/")[2],) for p in damaged], "file_name string")
 
 
