@@ -6,9 +6,9 @@ import os
 import pytest
 
 import oracle
-from tidemark.plans import dashboard, growth, ingest, lake_reports, loads, people, star_reports
+from tidemark.plans import dashboard, growth, ingest, lake_reports, loads, payload_tables, people, star_reports
 
-MODULES = [dashboard, growth, ingest, lake_reports, loads, people, star_reports]
+MODULES = [dashboard, growth, ingest, lake_reports, loads, payload_tables, people, star_reports]
 CASES = sorted(
     (
         (m, name[: -len("_SQL")].lower())
