@@ -1,6 +1,7 @@
 """Streams give the batch result across restarts, late files and replays."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tidemark import streaming
 from tidemark.operators.flatten import flatten_events
 from tidemark.operators.quality import hourly_event_counts
 from tidemark.plans.ingest import ingest_lines
-from tidemark.sources import StarTable, read_activity, read_lake, write_lake
+from tidemark.sources import StarTable, read_activity, read_lake, write_hourly_counts, write_lake
 
 
 def land(lines, landing):
@@ -124,3 +125,28 @@ def test_star_table_without_any_landed_hour_is_the_initial_one(spark, scratch):
     initial = spark.createDataFrame([("a/x", 50)], "name string, watch_count bigint")
     got = streaming.refresh_star_table(spark, f"{scratch}/counts", StarTable(spark, f"{scratch}/stars"), initial)
     assert got.collect() == initial.collect()
+
+
+def test_refresh_reads_new_hours_only_unless_a_correction_drops_a_name(spark, scratch):
+    path, store = f"{scratch}/counts", StarTable(spark, f"{scratch}/stars")
+    initial = spark.createDataFrame([("a/x", 50), ("old/repo", 9)], "name string, watch_count bigint")
+
+    def publish(hour, counts):
+        rows = spark.createDataFrame(list(counts.items()), "name string, watch_count bigint")
+        at = dt.datetime(2025, 3, 24, hour, tzinfo=dt.timezone.utc)
+        write_hourly_counts(rows.withColumn("archive_hour", F.lit(at)), path, [f"2025-03-24 {hour:02d}"])
+
+    refreshed = lambda: dict(streaming.refresh_star_table(spark, path, store, initial).collect())
+    publish(5, {"a/x": 1, "b/y": 2})
+    publish(7, {"a/x": 3, "c/z": 4})
+    assert refreshed() == {"a/x": 3, "b/y": 2, "c/z": 4, "old/repo": 9}
+    publish(7, {"d/w": 5})  # the corrected hour has neither name any more
+    assert refreshed() == {"a/x": 1, "b/y": 2, "d/w": 5, "old/repo": 9}
+    [damaged] = Path(path).glob("*05*/*.parquet")
+    damaged.write_bytes(b"made up: whoever reads this hour fails")
+    publish(6, {"b/y": 6, "d/w": 1})  # late
+    publish(8, {"d/w": 8})
+    assert refreshed() == {"a/x": 1, "b/y": 6, "d/w": 8, "old/repo": 9}
+    version = store.version()
+    assert refreshed() == {"a/x": 1, "b/y": 6, "d/w": 8, "old/repo": 9}
+    assert store.version() == version

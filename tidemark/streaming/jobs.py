@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.operators import ingest, stars
 from tidemark.operators.flatten import flatten_events
 from tidemark.operators.quality import hourly_event_counts
 from tidemark.plans.ingest import ingest_lines
-from tidemark.schemas import LAKE
+from tidemark.schemas import HOURLY_COUNTS, LAKE
 from tidemark.session import checkpoint_root, configure
 from tidemark.sources.activity import write_activity_hours
 from tidemark.sources.landing import archive_file_name
-from tidemark.sources.lake import hour_partition_path, hour_texts, replace_hours
-from tidemark.sources.stars import StarTable, read_hourly_counts, write_hourly_counts
+from tidemark.sources.lake import HOUR_FORMAT, hour_partition_path, hour_texts, path_exists, replace_hours
+from tidemark.sources.stars import StarTable, VersionedTable, read_hourly_counts, write_hourly_counts
+
+# The published files that a star table takes into account.
+COVERED_FILES = StructType([StructField("path", StringType()), StructField("hour", StringType())])
 
 
 def _landing_stream(spark: SparkSession, landing_path: str, max_files: int | None) -> DataFrame:
@@ -41,9 +45,13 @@ def _lake_stream(spark: SparkSession, lake_path: str, max_files: int | None) ->
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    hour = F.regexp_extract("path", r"archive_hour=(\d+-\d+-\d+)(?: |%20)(\d+)", 1)
-    clock = F.regexp_extract("path", r"archive_hour=(\d+-\d+-\d+)(?: |%20)(\d+)", 2)
-    return reader.load(lake_path).select(F.concat_ws(" ", hour, clock).alias("hour")).where(F.length("hour") > 1)
+    return reader.load(lake_path).select(_hour_of_path().alias("hour")).where(F.length("hour") > 1)
+
+
+def _hour_of_path() -> Column:
+    """The archive hour (``yyyy-MM-dd HH``) whose partition the file at ``path`` lies in."""
+    pattern = r"archive_hour=(\d+-\d+-\d+)(?: |%20)(\d+)"
+    return F.concat_ws(" ", F.regexp_extract("path", pattern, 1), F.regexp_extract("path", pattern, 2))
 
 
 def _start(df: DataFrame, batch_fn, checkpoint: str) -> StreamingQuery:
@@ -140,17 +148,49 @@ def watch_counts_stream(
 
 
 def refresh_star_table(spark: SparkSession, counts_path: str, store: StarTable, initial: DataFrame) -> DataFrame:
-    """Store and return the star table that the published hourly counts give.
+    """Bring the star table up to date with the published hourly counts; returns it.
 
     Each name takes its count from the latest hour in which it was starred;
     names without published counts keep that of ``initial``, the table before
     the first hour. The result depends on the published hours alone, so late,
     repeated and corrected hours need no special care. Run it after the stream
     has drained, or on a schedule.
+
+    A refresh reads the hours whose files changed since the last one, and the
+    latest count of every name, which it keeps beside the star table. Earlier hours
+    are read only for names that a corrected hour no longer has. The list of files
+    is stored last, so a refresh that was stopped is simply done again.
     """
-    counts = read_hourly_counts(spark, counts_path).where(F.col("name").isNotNull())
-    latest = counts.groupBy("name").agg(F.max_by("watch_count", "archive_hour").alias("watch_count"))
-    return store.commit(stars.upsert_star_counts(initial, latest), checked=True)
+    latest_counts = VersionedTable(spark, f"{store.root}/latest_counts", HOURLY_COUNTS)
+    covered = VersionedTable(spark, f"{store.root}/covered_files", COVERED_FILES)
+    files = _published_files(spark, counts_path)
+    before = covered.read()
+    changed = files.exceptAll(before).union(before.exceptAll(files)).select("hour").distinct()
+    hours = [r.hour for r in changed.collect()]
+    if not hours and store.version() is not None:
+        return store.read()
+    published = read_hourly_counts(spark, counts_path).where(F.col("name").isNotNull())
+    in_changed = F.date_format("archive_hour", HOUR_FORMAT).isin(hours)
+    new = published.where(in_changed)
+    known = latest_counts.read()
+    still = new.groupBy("name").agg(F.max("archive_hour").alias("newest"))
+    gone = known.where(in_changed).join(still, "name", "left").where("newest is null or newest < archive_hour").select("name")
+    counts = known.where(~in_changed).unionByName(new)
+    if not gone.isEmpty():
+        counts = counts.unionByName(published.join(gone, "name", "left_semi"))
+    latest = counts.groupBy("name").agg(F.max(F.struct("archive_hour", "watch_count")).alias("latest"))
+    latest = latest_counts.commit(latest.select("name", "latest.watch_count", "latest.archive_hour"))
+    star = store.commit(stars.upsert_star_counts(initial, latest), checked=True)
+    covered.commit(files)
+    return star
+
+
+def _published_files(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The files of published counts with their hours: a listing, their content is not read."""
+    if not path_exists(spark, counts_path):
+        return spark.createDataFrame([], COVERED_FILES)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return listing.load(counts_path).select("path", _hour_of_path().alias("hour")).where(F.length("hour") > 1)
 
 
 def activity_stream(
