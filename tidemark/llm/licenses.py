@@ -69,7 +69,7 @@ def scan(texts: DataFrame, id_col: str, text_col: str, known: Mapping[str, str]
 
     Returns one row per input row: ``id``, ``digest`` (of the canonical form)
     and ``license_id``, null for texts that are no known licence. ``known`` maps
-    texts to licence ids. Texts that are null or hold no words have a null
+    texts to licence ids and goes to every task whole. Texts that are null or hold no words have a null
     digest and match nothing. Other columns are not read.
     """
 
@@ -78,12 +78,14 @@ def scan(texts: DataFrame, id_col: str, text_col: str, known: Mapping[str, str]
         for batch in batches:
             yield batch.map(digest)
 
+    # So that the plan computes a digest once, not once more for each filter on it.
+    digests = digests.asNondeterministic()
     # A copy on a single line keeps its list numbers.
     pairs = {digest(copy): license_id for text, license_id in known.items() for copy in (text, " ".join(text.split()))}
     pairs.pop(None, None)
     table_of_known = texts.sparkSession.createDataFrame(sorted(pairs.items()), "digest string, license_id string")
     found = texts.select(F.col(id_col).alias("id"), digests(F.col(text_col)).alias("digest"))
-    return found.join(table_of_known, "digest", "left").select("id", "digest", "license_id")
+    return found.join(F.broadcast(table_of_known), "digest", "left").select("id", "digest", "license_id")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
