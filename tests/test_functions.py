@@ -70,3 +70,12 @@ def test_blank_and_type_normalization(spark):
     assert [r[0] for r in df.select(is_blank("v")).collect()] == [True, True, False]
     df = spark.createDataFrame([(" WatchEvent\t",), ("watchevent",)], "v string")
     assert {r[0] for r in df.select(normalized_type("v")).collect()} == {"watchevent"}
+
+
+def test_a_checkpoint_folder_keeps_the_file_system_spark_found_it_on():
+    from tidemark.session import with_file_system
+
+    assert with_file_system("/checkpoints", "hdfs://names:8020/checkpoints/5f1c") == "hdfs://names:8020/checkpoints"
+    assert with_file_system("/checkpoints", "file:/checkpoints/5f1c") == "/checkpoints"
+    assert with_file_system("s3a://bucket/c", "s3a://bucket/c/5f1c") == "s3a://bucket/c"
+    assert with_file_system("/other", "hdfs://names:8020/checkpoints/5f1c") == "/other"

@@ -14,7 +14,7 @@ from tidemark.plans.parallel import spread
 from tidemark.schemas import LAKE
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources import landing as landed
-from tidemark.sources.lake import hour_texts, read_lake, replace_hours, write_empty_hours, write_lake
+from tidemark.sources.lake import hour_partition_path, hour_texts, read_lake, replace_hours, write_empty_hours, write_lake
 from tidemark.sources.stars import (
     StarTable,
     StarTableError,
@@ -111,18 +111,15 @@ def run_hourly_star_ingest(
         raise BadArchiveError(f"archive file {file_name} has a line that is not one JSON object")
     if verdict["null_names"]:
         raise StarTableError(f"archive file {file_name} has a star with a null repo name")
-    parsed = landed_lines.where(~F.col("blank"))
-    rows = ingest.lake_rows(parsed)
+    rows = ingest.lake_rows(landed_lines.where(~F.col("blank")))
     write_lake(rows, lake_path)
+    hour_text = f"{h:%Y-%m-%d %H}"
     if not verdict["lines"]:
-        write_empty_hours(lines.sparkSession, lake_path, [f"{h:%Y-%m-%d %H}"], rows.drop("archive_hour").schema)
-    counts = (
-        parsed.where(star)
-        .groupBy(F.col("event.repo.name").alias("name"))
-        .agg(F.count(F.lit(1)).alias("watch_count"))
-        .withColumn("archive_hour", F.lit(h))
-    )
-    write_hourly_counts(counts, counts_path, [f"{h:%Y-%m-%d %H}"])
+        write_empty_hours(lines.sparkSession, lake_path, [hour_text], rows.drop("archive_hour").schema)
+    # The lines are not parsed again: the stars are those of the lake hour just written.
+    written = lines.sparkSession.read.schema(LAKE).parquet(hour_partition_path(lake_path, hour_text))
+    counts = stars.watch_counts(written, per_hour=False).withColumn("archive_hour", F.lit(h))
+    write_hourly_counts(counts, counts_path, [hour_text])
     published = read_hourly_counts(lines.sparkSession, counts_path)
     staged = load_staging(published.where(F.col("archive_hour") == F.lit(h)), staging_path)
     before = current if current is not None else store.read()

@@ -61,7 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return with_file_system(root.rstrip("/"), sc.getCheckpointDir())
+
+
+def with_file_system(root: str, registered: str) -> str:
+    """``root`` with the file system that Spark found it on, so that other readers look there too.
+
+    ``registered`` is the folder that Spark made for itself in the checkpoint
+    folder, named in full. A path on the local disk stays a plain path.
+    """
+    parent = registered.rpartition("/")[0]
+    on_store = "://" in parent and not parent.startswith("file:")
+    return parent if root.startswith("/") and on_store and parent.endswith(root) else root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
