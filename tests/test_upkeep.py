@@ -11,7 +11,8 @@ from test_people import event
 from tidemark.functions import event_date
 from tidemark.operators.flatten import flatten_events
 from tidemark.schemas import LAKE
-from tidemark.sources import read_lake, write_lake
+from tidemark.session import session_conf
+from tidemark.sources import read_lake, upkeep, write_lake
 from tidemark.sources.lake import write_partitions
 from tidemark.sources.upkeep import StoredEvents, compact_lake, erase_actors, stored_lake
 
@@ -56,6 +57,28 @@ def test_erasing_rewrites_only_what_held_the_accounts(spark, scratch):
     assert erase_actors(spark, stored, ids).count() == 0
 
 
+@pytest.mark.parametrize("most_sent", [upkeep.MOST_SENT_IDS, 1])
+def test_rows_stay_where_they_are_unless_the_list_is_long(spark, scratch, monkeypatch, most_sent):
+    monkeypatch.setattr(upkeep, "MOST_SENT_IDS", most_sent)
+    rows = [(h, 1000 - n, n) for h in range(3) for n in range(300)]
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([(start + dt.timedelta(hours=h), a, n) for h, a, n in rows], "hour timestamp, actor long, n long")
+    write_partitions(events, f"{scratch}/events", ["hour"], cluster_by=["n"])
+    stored = StoredEvents("events", f"{scratch}/events", "actor", ("hour",))
+    ids = spark.range(0, 2000, 50)
+    # As for a table whose list of ids Spark can't tell to be short.
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        got = [tuple(r) for r in erase_actors(spark, [stored], ids).collect()]
+    assert got == [("events", dt.date(2025, 3, 3), 18, 882)]
+    staying = [n for _, a, n in rows[:300] if a % 50]
+    for h in range(3):
+        left = spark.read.parquet(f"{scratch}/events").where(F.col("hour") == start + dt.timedelta(hours=h))
+        order = [r.n for r in left.coalesce(1).collect()]
+        assert sorted(order) == staying
+        if most_sent > 1:
+            assert order == staying
+
+
 @pytest.mark.parametrize("max_rows", [1, 3, 100])
 def test_compaction_keeps_every_row_in_few_files(spark, scratch, max_rows):
     lake = made_up_lake(spark)

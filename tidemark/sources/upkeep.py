@@ -8,11 +8,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root, scratch_path
+from tidemark.session import checkpoint_root, scratch_path, session_conf
 from tidemark.sources.lake import file_path, write_partitions
 
 REPORT = "table_name string, day date, erased bigint, kept bigint"
 
+# A list of up to this many ids is sent to every task; for a longer one, the tables' rows are shuffled by actor.
+MOST_SENT_IDS = 1_000_000
+# Partitions that a task writes side by side; only if it meets more does it sort its rows.
+OPEN_PARTITIONS = 200
+
 
 class UpkeepError(RuntimeError):
     """A rewritten table doesn't hold what it should."""
@@ -56,26 +61,29 @@ def erase_actors(spark: SparkSession, tables: list[StoredEvents], actor_ids: Dat
     lost rows, ``kept`` being the rows of that day that stay. Running it again
     erases nothing.
     """
+    checkpoint_root(spark)
     ids = actor_ids.select(F.col(actor_ids.columns[0]).alias("erased_id")).where("erased_id is not null").distinct()
+    ids = ids.checkpoint()
+    in_place = ids.count() <= MOST_SENT_IDS
     report = spark.createDataFrame([], REPORT)
     for table in tables:
-        went = _erase(spark, table, ids)
+        went = _erase(spark, table, F.broadcast(ids) if in_place else ids, in_place)
         if went is not None:
             report = report.unionByName(went.select(F.lit(table.name).alias("table_name"), "day", "erased", "kept"))
     return report
 
 
-def _erase(spark: SparkSession, table: StoredEvents, ids: DataFrame) -> DataFrame | None:
+def _erase(spark: SparkSession, table: StoredEvents, ids: DataFrame, in_place: bool) -> DataFrame | None:
     """Rewrite the partitions of one table that hold rows of ``ids``.
 
     The rows that stay are written to a scratch folder and counted before they
     replace anything, so a run that is stopped while it replaces partitions can
-    be mended from there.
+    be mended from there. ``in_place`` says that joining ``ids`` leaves rows in
+    the order of their files.
     """
     stored = read_every_field(spark, table.path)
     if stored is None:
         return None
-    checkpoint_root(spark)
     first, *_ = table.partitions
     folder = F.regexp_replace(file_path(), "/[^/]*$", "")
     rows = stored.select(F.col(table.actor).alias("actor_id"), F.col(first).alias("part"), folder.alias("folder"))
@@ -97,7 +105,10 @@ def _erase(spark: SparkSession, table: StoredEvents, ids: DataFrame) -> DataFram
         staged = spark.read.schema(staying.schema).parquet(scratch)
         if staged.count() != sum(r.kept for r in hit):
             raise UpkeepError(f"{table.name} changed while accounts were being erased from it; nothing was replaced")
-        write_partitions(staged, table.path, list(table.partitions), table.compression, ["type", "event_type"])
+        if in_place:
+            _write_in_order(staged, table)
+        else:
+            write_partitions(staged, table.path, list(table.partitions), table.compression, ["type", "event_type"])
         empty = spark.createDataFrame([], stored.drop(*table.partitions).schema)
         for r in counts.where("erased > 0 and kept = 0").select("folder").collect():
             empty.coalesce(1).write.mode("overwrite").parquet(r.folder)
@@ -108,6 +119,22 @@ def _erase(spark: SparkSession, table: StoredEvents, ids: DataFrame) -> DataFram
     return by_day.agg(F.sum("erased").alias("erased"), F.sum("kept").alias("kept")).where("erased > 0")
 
 
+def _write_in_order(rows: DataFrame, table: StoredEvents) -> None:
+    """Replace the partitions that ``rows`` has rows of, without a shuffle.
+
+    The rows lie in the order of the files they came from, so a task meets few
+    partitions, and the new files are about as many and as sorted as the old.
+    """
+    with session_conf(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_PARTITIONS)}):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", table.compression)
+            .partitionBy(*table.partitions)
+            .parquet(table.path)
+        )
+
+
 def compact_lake(spark: SparkSession, lake_path: str, new_path: str, max_rows: int = 1_000_000) -> DataFrame:
     """Store a lake anew with few large files per day; returns what was merged.
 
